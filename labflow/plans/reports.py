@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from labflow.functions.calendar import RunHours, run1_start
 from labflow.functions.timefmt import DEFAULT_AS_OF
 from labflow.operators import distribution as dist
+from labflow.session import run_dir
+from labflow.sinks import write_json_report
 from labflow.sources.tables import LabTables
 
 # Workday cutoff before the default moment (Friday 18:00 before Monday 2026-02-16).
@@ -271,3 +273,23 @@ SELECT g.url_hash,
    WHERE lower(trim(l.url_hash)) = lower(trim(g.url_hash))) AS location_id
 FROM given g
 """
+
+
+REPORTS = {
+    "run_matrix": run_matrix,
+    "location_board": location_board,
+    "location_run_summary": location_run_summary,
+    "blocks_by_location": blocks_by_location,
+}
+
+
+def export_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  report: str = "run_matrix") -> DataFrame:
+    """Write a report's rows as JSON lines for the dashboard and return them as read back.
+
+    NULL cells are written as ``null`` and timestamps as ``yyyy-MM-dd HH:mm:ss``;
+    reading the folder back with the report's schema gives the same rows.
+    """
+    rows = REPORTS[report](spark, data_dir)
+    target = out_dir or f"{run_dir(spark, 'report')}/{report}"
+    return write_json_report(spark, rows, target)
