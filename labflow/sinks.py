@@ -35,3 +35,46 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, partition_by: lis
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class OutputFolder:
+    """The folder one job run writes its tables into.
+
+    Defaults to a fresh folder under the session's checkpoint folder; pass ``path`` to
+    write somewhere specific (a warehouse location, a test folder).
+    """
+
+    def __init__(self, spark: SparkSession, job: str, path: str | None = None):
+        from labflow.session import run_dir
+
+        self.spark = spark
+        self.path = (path or run_dir(spark, job)).rstrip("/")
+
+    def table(self, name: str, df: DataFrame) -> DataFrame:
+        return write_table(self.spark, df, f"{self.path}/{name}")
+
+
+def _safe_parts(relative: str) -> list[str]:
+    return [p for p in relative.replace("\\", "/").split("/") if p not in ("", ".", "..")]
+
+
+def write_label_files(labels: DataFrame, root: str) -> None:
+    """Write each label ``line`` as its own text file ``{root}/{queue_path}/{file_name}``.
+
+    Label printers watch these folders, so the root must be a folder every executor
+    can reach (a shared mount). Writing is idempotent: a retried task rewrites the
+    same files with the same content.
+    """
+    import os
+
+    base = root[len("file:"):] if root.startswith("file:") else root
+
+    def write_partition(rows):
+        for row in rows:
+            folder = os.path.join(base, *_safe_parts(row["queue_path"] or "unrouted"))
+            os.makedirs(folder, exist_ok=True)
+            name = "_".join(_safe_parts(row["file_name"])) or "label.txt"
+            with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+                fh.write(row["line"] + "\n")
+
+    labels.select("queue_path", "file_name", "line").foreachPartition(write_partition)
