@@ -34,14 +34,21 @@ def date_lit(value: str | dt.date | dt.datetime) -> Column:
     return F.lit(d.isoformat()).cast(T.DateType())
 
 
-def ntz_micros(col: Column) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock time, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), col)
+def instant_from_ntz(col: Column) -> Column:
+    """Reads a wall-clock time as if it were UTC, as an instant (for watermarks and windows).
 
+    Built from the zone-free date and time fields, so the session zone (and its
+    daylight-saving jumps) never shifts the result.
+    """
+    return F.make_timestamp(
+        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col),
+        F.date_part(F.lit("SECOND"), col), F.lit("UTC"),
+    )
 
-def instant_from_ntz(col: Column) -> Column:
-    """Reads a wall-clock time as if it were UTC, as an instant (for watermarks and windows)."""
-    return F.timestamp_micros(ntz_micros(col))
+
+def ntz_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock time, independent of the session zone."""
+    return F.unix_micros(instant_from_ntz(col))
 
 
 def ntz_from_instant(col: Column) -> Column:

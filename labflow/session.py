@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -69,3 +69,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under :func:`work_dir`."""
     root = work_dir(spark).rstrip("/")
     return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds many branches of a plan, which Spark
+    would otherwise recompute in every branch. A reliable checkpoint survives the
+    loss of the executors that computed it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
