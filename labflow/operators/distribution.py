@@ -152,6 +152,11 @@ def location_run_summary(slides: DataFrame, fillings: DataFrame, locations: Data
     )
 
 
+# Longest date span (about 55 years) whose four-runs-a-day calendar, some 80,000 small
+# rows, is still broadcast to every executor.
+BROADCAST_CALENDAR_DAYS = 20_000
+
+
 def filling_dates(fillings: DataFrame) -> DataFrame:
     return fillings.filter(F.col("ready_at").isNotNull()).select(F.to_date("ready_at").alias("report_date"))
 
@@ -168,21 +173,25 @@ def assign_runs(fillings: DataFrame, hours: RunHours, policy: str = "workday") -
     Friday-evening hand-off lands in run 1 of Saturday, Sunday and Monday. A ready
     time can only fall in runs of its own date or the three dates after it, so each
     filling is expanded to those four candidate dates and equi-joined to the
-    calendar on the date (the calendar is four rows per day, broadcast), with the
-    interval check as a residual filter.
+    calendar on the date, with the interval check as a residual filter. The calendar
+    is four rows per day of the span; it is broadcast when the span is measured to be
+    at most :data:`BROADCAST_CALENDAR_DAYS` days, and shuffled otherwise.
     """
     dated = fillings.filter(F.col("ready_at").isNotNull())
     span = dated.agg(
         F.min(F.to_date("ready_at")).alias("lo"), F.date_add(F.max(F.to_date("ready_at")), 3).alias("hi")
     )
+    bounds = span.collect()[0]
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("report_date"))
     calendar = calendar_for_dates(days, hours, policy)
+    if bounds["lo"] is not None and (bounds["hi"] - bounds["lo"]).days <= BROADCAST_CALENDAR_DAYS:
+        calendar = F.broadcast(calendar)
     candidates = dated.select(
         "distribution_id", "location_id", "ready_at",
         F.explode(F.sequence(F.to_date("ready_at"), F.date_add(F.to_date("ready_at"), 3))).alias("report_date"),
     )
     return (
-        candidates.join(F.broadcast(calendar), "report_date", "inner")
+        candidates.join(calendar, "report_date", "inner")
         .filter((F.col("start_at") <= F.col("ready_at")) & (F.col("ready_at") < F.col("end_at")))
         .select("distribution_id", "location_id", "ready_at", "report_date", "run")
     )

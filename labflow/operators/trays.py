@@ -57,11 +57,14 @@ def tray_case_completeness(slides: DataFrame, split_by_order_size: bool = False)
         .groupBy("distribution_id", *keys)
         .agg(F.count(F.lit(1)).alias("in_tray"))
     )
-    totals = slides.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
+    totals = slides.groupBy(*[F.col(k).alias(f"_total_{k}") for k in keys]).agg(
+        F.count(F.lit(1)).alias("total")
+    )
+    on = [F.col(k).eqNullSafe(F.col(f"_total_{k}")) for k in keys]
     return (
-        in_tray.join(totals, [in_tray[k].eqNullSafe(totals[k]) for k in keys], "inner")
+        in_tray.join(totals, on[0] if len(on) == 1 else on[0] & on[1], "inner")
         .select(
-            "distribution_id", *[in_tray[k] for k in keys], "in_tray", "total",
+            "distribution_id", *keys, "in_tray", "total",
             (F.col("total") - F.col("in_tray")).alias("missing"),
         )
     )
@@ -72,15 +75,16 @@ def tray_manifest(slides: DataFrame, fillings: DataFrame) -> DataFrame:
     current = current_distributions(fillings).select("tray", "distribution_id")
     completeness = tray_case_completeness(slides)
     members = slides.select("slide_id", "accession_id", "distribution_id").join(current, "distribution_id", "inner")
+    case_counts = completeness.select(
+        F.col("distribution_id").alias("_c_filling"), F.col("accession_id").alias("_c_case"),
+        "in_tray", "total", "missing",
+    )
     return (
         members.join(
-            completeness,
-            (members.distribution_id == completeness.distribution_id)
-            & members.accession_id.eqNullSafe(completeness.accession_id),
+            case_counts,
+            (F.col("distribution_id") == F.col("_c_filling")) & F.col("accession_id").eqNullSafe(F.col("_c_case")),
             "left",
         )
-        .select(
-            "tray", members.distribution_id, "slide_id", members.accession_id, "in_tray", "total", "missing"
-        )
+        .select("tray", "distribution_id", "slide_id", "accession_id", "in_tray", "total", "missing")
         .orderBy("tray", "slide_id")
     )
