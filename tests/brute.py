@@ -1,4 +1,4 @@
-"""Row-by-row reference implementations used to test the set-based jobs on small data."""
+"""Row-by-row brute-force versions of the set-based jobs, for testing them on small data."""
 
 from __future__ import annotations
 

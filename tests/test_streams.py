@@ -79,8 +79,9 @@ def test_engraving_stream_ends_in_batch_block_table(spark, data_root, tmp_path,
     same_rows(got, sync.engraving_ingest(spark, data_dir, str(tmp_path / "batch")))
 
 
-def test_order_sync_stream_ends_in_batch_slide_table(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_order_sync_stream_ends_in_batch_slide_table(spark, data_root, tmp_path, folder):
+    data_dir = f"{data_root}/{folder}"
     got = run_with_restart(tmp_path, data_dir, "lis_orders", "polled_at",
                            lambda **kw: order_sync_stream(spark, **kw))
     same_rows(got, sync.order_sync(spark, data_dir, str(tmp_path / "batch")))
@@ -94,8 +95,9 @@ def test_tray_sessions_stream_ends_in_batch_events(spark, data_root, tmp_path, f
     same_rows(got, desk.tray_sessions(spark, data_dir))
 
 
-def test_location_board_stream_ends_in_board_of_final_trays(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_location_board_stream_ends_in_board_of_final_trays(spark, data_root, tmp_path, folder):
+    data_dir = f"{data_root}/{folder}"
     got = run_with_restart(tmp_path, data_dir, "scan_log", "received_at",
                            lambda **kw: location_board_stream(spark, **kw))
     t = LabTables(spark, data_dir)
