@@ -43,9 +43,11 @@ class SyncRun:
         self.slides0 = state.get("tracked_slides", self.t.tracked_slides)
         self._cache: dict[str, DataFrame] = {}
 
-    def _once(self, name: str, build) -> DataFrame:
+    def _once(self, name: str, build, store: bool = True) -> DataFrame:
+        """Build a step's table once; store it unless only one later step reads it."""
         if name not in self._cache:
-            self._cache[name] = self.out.table(name, build())
+            df = build()
+            self._cache[name] = self.out.table(name, df) if store else df
         return self._cache[name]
 
     def orders(self) -> DataFrame:
@@ -93,11 +95,11 @@ class SyncRun:
 
     def unmatched(self) -> DataFrame:
         return self._once("unmatched_orders", lambda: matching.unmatched_orders(
-            self.orders(), self.t.lis_blocks, self.blocks0))
+            self.orders(), self.t.lis_blocks, self.blocks0), store=False)
 
     def details(self) -> DataFrame:
         return self._once("source_block_details", lambda: matching.source_block_details(
-            self.unmatched(), self.t.lis_blocks))
+            self.unmatched(), self.t.lis_blocks), store=False)
 
     def blocks_filled(self) -> DataFrame:
         return self._once("blocks_backfilled", lambda: matching.insert_unengraved_blocks(
@@ -105,7 +107,7 @@ class SyncRun:
 
     def backfill_slides(self) -> DataFrame:
         return self._once("backfill_slides", lambda: matching.expand_slides(
-            self.orders(), self.blocks_filled().filter(F.col("added")).drop("added"), self.site))
+            self.orders(), self.blocks_filled().filter(F.col("added")).drop("added"), self.site), store=False)
 
     def slides_final(self) -> DataFrame:
         return self._once("slides_backfilled", lambda: matching.upsert_slides(
