@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labflow.llm import packing, simhash, substring_dedup, token_counts
+from labflow.llm import decontamination, line_dedup, packing, simhash, substring_dedup, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with nearly the same three-word shingles."""
     groups = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return decontamination.benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line, give or take one word."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
