@@ -31,7 +31,7 @@ def _seeds(words: str, at: str) -> Column:
 
 def _around(words: str, at: str) -> Column:
     """The words of every window that holds the seed; NULL beyond the text's ends."""
-    return F.expr(f"transform(sequence({-REACH}, {WINDOW - 1}), i -> get({words}, {at} + i))")
+    return F.expr(f"array({', '.join(f'get({words}, {at} + {i})' for i in range(-REACH, WINDOW))})")
 
 
 def _placed(table: DataFrame, *columns: str) -> DataFrame:
@@ -65,9 +65,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = hits if found is None else found.union(hits)
     same = "zip_with(doc, item, (a, b) -> IF(a = b, 1, 0))"
     best = f"array_max(transform(sequence(1, {REACH + 1}), i -> aggregate(slice({same}, i, {WINDOW}), 0, (n, x) -> n + x)))"
+    # Tested after grouping: a test in the join would make Spark copy every document's words for each seed.
     return (found.select("doc_id", "item_id", "window", F.expr(best).alias("matches"))
-            .where(f"matches * {WINDOW} >= window * {MATCHES}")
-            .groupBy("doc_id", "item_id").agg(F.max("matches").alias("matches")))
+            .groupBy("doc_id", "item_id", "window").agg(F.max("matches").alias("matches"))
+            .where(f"matches * {WINDOW} >= window * {MATCHES}").drop("window"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
