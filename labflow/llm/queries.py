@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labflow.llm import decontamination, line_dedup, packing, simhash, substring_dedup, token_counts
+from labflow.llm import context_tree, decontamination, language, line_dedup, neighbours, packing, simhash, substring_dedup, token_counts, toxicity
+from labflow.llm.sampling import held_out
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +55,31 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that repeat an earlier line, give or take one word."""
     return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    docs, out = _table(spark, data_dir, "documents"), held_out("doc_id", 3, 1)
+    model = toxicity.train(docs, _table(spark, data_dir, "labels").where(~out))
+    return toxicity.score(docs, model).select(
+        "doc_id", out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs, out = _table(spark, data_dir, "documents"), held_out("doc_id", 4, 2)
+    found = language.identify(docs, language.train(docs.where(~out)))
+    return found.select("doc_id", out.alias("held_out"), "lang_pred", "score")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under models of six sevenths of the corpus."""
+    out = held_out("doc_id", 7, 2)
+    found = context_tree.score(_table(spark, data_dir, "documents"), learn=~out)
+    return found.select("doc_id", out.alias("held_out"), *found.columns[1:])
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)

@@ -18,6 +18,10 @@ SOLID[[9, 10, 11, 12, 13, 32]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# Bytes of letters and digits; those of all non-ASCII characters count as such.
+WORD_BYTES = np.zeros(256, dtype=bool)
+WORD_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _POWERS: dict[int, np.ndarray] = {}
 
@@ -73,10 +77,13 @@ class Slice:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def slices(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
+def slices(
+    texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES, solid_bytes: np.ndarray = SOLID,
+) -> Iterator[Slice]:
     """Cut a column of texts into groups of whole documents, of about ``slice_bytes`` each.
 
-    A longer document makes a group of its own; a null text has no words.
+    A longer document makes a group of its own; a null text has no words. ``solid_bytes`` marks
+    the bytes that words are made of.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -92,7 +99,7 @@ def slices(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES)
         hi = min(hi, len(texts))
         piece = data[offsets[lo] : offsets[hi]]
         at = offsets[lo : hi + 1] - offsets[lo]
-        solid = SOLID[piece]
+        solid = solid_bytes[piece]
         cut = np.zeros(len(piece) + 1, dtype=bool)
         cut[at] = True
         begins, stops = solid.copy(), solid.copy()
