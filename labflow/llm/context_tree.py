@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from labflow.llm.storage import stored
 from labflow.llm.wordhash import Slice, mix, slices
 
-DEPTH = 4
+DEPTH = 5
 SLOT_BITS = 22
 GROUP_BYTES = 4 << 20
 
@@ -67,17 +67,18 @@ def _log_estimate() -> Column:
     return F.expr(f"{parts[0]} + {parts[1]} - {parts[2]} - ln(pi())")
 
 
-def _slots(keys: np.ndarray, depth: int | np.ndarray) -> np.ndarray:
-    """Where a node of the context tree stands in the model's tables."""
-    return (mix(keys * np.uint64(8) + np.asarray(depth, dtype=np.uint64)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _slots(keys: np.ndarray, depth: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a node of the context tree stands in the model's tables, and the tag it has there."""
+    code = mix(keys * np.uint64(8) + np.asarray(depth, dtype=np.uint64))
+    return (code >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (code & np.uint64(0x7FFF)).astype(np.int16)
 
 
-def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For every slot, the chance of a one and the weight against deeper contexts (NaN: never seen).
+def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every slot, its node's tag (-1: none), the chance of a one and the weight against deeper contexts.
 
     All texts of ``docs`` count. Nodes are hashed into ``2 ** SLOT_BITS`` slots, so the model has a
-    fixed size. Nodes that share a slot share their counts; each decision still has
-    probabilities that sum to one.
+    fixed size. Of nodes that share a slot, the most frequent stays; for the others the next
+    shorter context speaks, whose counts include theirs.
     """
     grams = stored(docs.select("text").mapInArrow(_gram_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "byte-grams")
     steps = ", ".join(f"struct((gram & -256L) | {1 << k}L | shiftright(gram & 255L, {8 - k}) AS key, shiftright(gram, {7 - k}) & 1L AS bit)" for k in range(8))
@@ -100,25 +101,26 @@ def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = np.ascontiguousarray(batch.column("key").to_numpy()).view(np.uint64)
-            slot = _slots(keys, batch.column("depth").to_numpy())
+            slot, tag = _slots(keys, batch.column("depth").to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(slot), *(batch.column(c) for c in ("zeros", "ones", "edge"))], names=["slot", "zeros", "ones", "edge"])
-
-    table = (nodes.select("key", "depth", "zeros", "ones", F.expr("greatest(least(edge, 50), -50)").alias("edge"))
-             .mapInArrow(place, "slot long, zeros long, ones long, edge double").groupBy("slot")
-             .agg(((F.sum("ones") + 0.5) / (F.sum("zeros") + F.sum("ones") + 1)).cast("float").alias("one"),
-                  (F.sum(F.col("edge") * (F.col("zeros") + F.col("ones"))) / F.sum(F.col("zeros") + F.col("ones"))).cast("float").alias("edge"))
-             .select(F.col("slot").cast("int"), "one", "edge").toArrow())
+                [pa.array(slot), pa.array(tag), *(batch.column(c) for c in ("zeros", "ones", "edge"))],
+                names=["slot", "tag", "zeros", "ones", "edge"])
+
+    node = F.expr("struct(tag, CAST((ones + 0.5D) / (zeros + ones + 1D) AS FLOAT) AS one, CAST(1D / (1D + exp(-edge)) AS FLOAT) AS weight)")
+    table = (nodes.select("key", "depth", "zeros", "ones", "edge")
+             .mapInArrow(place, "slot long, tag short, zeros long, ones long, edge double")
+             .groupBy("slot").agg(F.max_by(node, F.struct(F.col("zeros") + F.col("ones"), "tag", "edge")).alias("node"))
+             .select(F.col("slot").cast("int"), "node.*").toArrow())
     at = table.column("slot").to_numpy()
-    one, weight = (np.full(1 << SLOT_BITS, np.nan, dtype=np.float32) for _ in range(2))
-    one[at] = table.column("one").to_numpy()
-    weight[at] = 1 / (1 + np.exp(-table.column("edge").to_numpy()))
-    return one, weight
+    tags = np.full(1 << SLOT_BITS, -1, dtype=np.int16)
+    one, weight = (np.zeros(1 << SLOT_BITS, dtype=np.float32) for _ in range(2))
+    tags[at], one[at], weight[at] = (table.column(c).to_numpy() for c in ("tag", "one", "weight"))
+    return tags, one, weight
 
 
-def log10_probabilities(grams: np.ndarray, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def log10_probabilities(grams: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """The model's log10 probability of each gram's lowest byte after its other bytes."""
-    one, weight = model
+    tags, one, weight = model
     total = np.zeros(len(grams))
     byte = grams & np.uint64(255)
     for k in range(8):
@@ -126,10 +128,10 @@ def log10_probabilities(grams: np.ndarray, model: tuple[np.ndarray, np.ndarray])
         chance = np.full(len(grams), np.nan)
         for depth in range(DEPTH, -1, -1):
             context = grams & np.uint64((1 << (8 * depth + 8)) - 256)
-            slot = _slots(context | prefix, depth)
+            slot, tag = _slots(context | prefix, depth)
             own, share = one[slot], weight[slot]
             mixed = np.where(np.isnan(chance), own, share * own + (1 - share) * chance)
-            chance = np.where(np.isnan(own), chance, mixed)
+            chance = np.where(tags[slot] == tag, mixed, chance)
         chance = np.nan_to_num(chance, nan=0.5)
         total += np.log10(np.where((byte >> np.uint64(7 - k)) & np.uint64(1) == 1, chance, 1 - chance))
     return total
