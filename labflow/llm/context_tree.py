@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from labflow.llm.storage import stored
 from labflow.llm.wordhash import Slice, mix, slices
 
-DEPTH = 5
+DEPTH = 4
 SLOT_BITS = 22
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 16 << 20
+GRAM_BYTES = 4 << 20
 
 
 def byte_grams(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +49,7 @@ def byte_grams(part: Slice) -> tuple[np.ndarray, np.ndarray]:
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch.column("text"), lower=True, slice_bytes=GROUP_BYTES):
+        for part in slices(batch.column("text"), lower=True, slice_bytes=GRAM_BYTES):
             which, grams = pd.factorize(byte_grams(part)[1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams.view(np.int64)), pa.array(np.bincount(which))], names=["gram", "n"])
@@ -143,7 +144,7 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, learn = batch.column("part").to_numpy(), batch.column("learn").to_numpy(zero_copy_only=False)
         for part in slices(batch.column("text"), lower=True, slice_bytes=GROUP_BYTES):
             doc = part.documents()
-            pairs = pd.DataFrame({"part": groups[part.rows][doc], "word": part.hashes().view(np.int64), "own": learn[part.rows][doc].astype(np.int64)})
+            pairs = pd.DataFrame({"part": groups[part.rows][doc], "word": part.hashes().view(np.int64), "own": learn[part.rows][doc].astype(np.int32)})
             yield pa.RecordBatch.from_pandas(pairs.groupby(["part", "word"], sort=False, as_index=False).sum(), preserve_index=False)
 
 
@@ -165,10 +166,10 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
                      F.count_if("learn").alias("ends")).first()
     low = size["low"] or 0
     width = ((size["high"] or 0) - low) // ((size["bytes"] or 0) // GROUP_BYTES + 1) + 1
-    texts = texts.withColumn("part", F.expr(f"(doc_id - {low}L) DIV {width}L"))
+    texts = texts.withColumn("part", F.expr(f"CAST((doc_id - {low}L) DIV {width}L AS INT)"))
     model = docs.sparkSession.sparkContext.broadcast(train(texts.where("learn")))
 
-    words = stored(texts.mapInArrow(_word_rows, "part long, word long, own long"), "group-words")
+    words = stored(texts.mapInArrow(_word_rows, "part int, word long, own int"), "group-words")
     counts = stored(words.groupBy("word").agg(F.sum("own").alias("total")), "word-counts")
     seen = counts.agg(F.sum("total").alias("tokens"), F.count_if(F.col("total") > 0).alias("words")).first()
     ends = size["ends"]
@@ -179,7 +180,7 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, learned = left.column("doc_id").to_numpy(), left.column("learn").to_numpy()
         known = right.select(["word", "total"]).to_pandas().drop_duplicates("word").set_index("word")["total"]
-        parts = list(slices(left.column("text"), lower=True, slice_bytes=GROUP_BYTES))
+        parts = list(slices(left.column("text"), lower=True, slice_bytes=GRAM_BYTES))
         doc = np.concatenate([p.documents() + p.rows.start for p in parts])
         which, distinct_words = pd.factorize(np.concatenate([p.hashes() for p in parts]).view(np.int64))
         own = np.bincount(which, learned[doc], minlength=len(distinct_words))
