@@ -56,5 +56,11 @@ def ntz_from_instant(col: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col), _epoch_ntz())
 
 
+def wall_clock(day_and_hour: Column, minute: Column, second: Column) -> Column:
+    """A wall-clock time built from fields, so that the session zone never shifts it."""
+    c = day_and_hour
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), minute, second)
+
+
 def trunc_second(col: Column) -> Column:
-    return F.date_trunc("second", col).cast(T.TimestampNTZType())
+    return wall_clock(col, F.minute(col), F.second(col))

@@ -179,10 +179,15 @@ def upsert_slides(slides: DataFrame, new: DataFrame, origin: str, as_of: dt.date
     return joined.select(*out)
 
 
-def link_orders_by_instance(orders: DataFrame, slides: DataFrame) -> DataFrame:
-    """Unlinked orders take the smallest order link among slides with their four keys."""
-    links = slides.filter(F.col("order_link").isNotNull()).groupBy(*SLIDE_ORDER_KEY).agg(
-        F.min("order_link").alias("_link")
+def link_orders_by_instance(orders: DataFrame, slides: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Unlinked orders take the smallest order link among the slides of their block with their stain instance.
+
+    The block's own keys decide, since a slide may still carry those of an earlier instance.
+    """
+    links = (
+        slides.filter(F.col("order_link").isNotNull()).select("block_id", "stain_inst", "order_link")
+        .join(blocks.select("block_id", *BLOCK_KEY), "block_id")
+        .groupBy(*SLIDE_ORDER_KEY).agg(F.min("order_link").alias("_link"))
     )
     return (
         orders.join(links, SLIDE_ORDER_KEY, "left")
@@ -191,11 +196,15 @@ def link_orders_by_instance(orders: DataFrame, slides: DataFrame) -> DataFrame:
     )
 
 
-def link_orders_by_label(orders: DataFrame, slides: DataFrame, cursor: dt.datetime | str) -> DataFrame:
-    """Still-unlinked orders synced after the cursor take a link by block designator."""
-    links = slides.filter(F.col("order_link").isNotNull()).groupBy(
-        "specimen_id", "part_inst", F.col("block_label").alias("_label"), "stain_inst"
-    ).agg(F.min("order_link").alias("_link"))
+def link_orders_by_label(orders: DataFrame, slides: DataFrame, blocks: DataFrame,
+                         cursor: dt.datetime | str) -> DataFrame:
+    """Still-unlinked orders synced after the cursor take a link by their block's designator."""
+    links = (
+        slides.filter(F.col("order_link").isNotNull())
+        .select("block_id", "specimen_id", "part_inst", "stain_inst", "order_link")
+        .join(blocks.select("block_id", F.col("block_label").alias("_label")), "block_id")
+        .groupBy("specimen_id", "part_inst", "_label", "stain_inst").agg(F.min("order_link").alias("_link"))
+    )
     eligible = (
         F.col("order_link").isNull() & (F.col("last_synced_at") > ts_lit(cursor)) & F.col("block_label").isNotNull()
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labflow.functions.timefmt import ts_lit
+from labflow.functions.timefmt import ts_lit, wall_clock
 
 ORDER_KEY = ["specimen_id", "part_inst", "stain_inst"]
 
@@ -71,9 +71,8 @@ def changed_orders(feed: DataFrame, cursor: dt.datetime | str, limit: int | None
         nth = rows.select("status_date").orderBy("status_date").limit(int(limit)).agg(
             F.max("status_date").alias("d")
         ).collect()[0]["d"]
-        if nth is not None:
-            rows = rows.filter(F.col("status_date") <= ts_lit(nth))
-    return rows.select(*CHANGED_COLS)
+        rows = rows.filter(F.col("status_date") <= ts_lit(nth)) if nth is not None else rows.limit(0)
+    return rows.select(*CHANGED_COLS).orderBy("status_date")
 
 
 def order_state(feed: DataFrame, cursor: dt.datetime | str) -> DataFrame:
@@ -109,8 +108,7 @@ def order_state(feed: DataFrame, cursor: dt.datetime | str) -> DataFrame:
 
 def poll_slot(col):
     """Start of the five-minute poll slot of a landing time."""
-    hour = F.date_trunc("hour", col).cast(T.TimestampNTZType())
-    return F.timestamp_add("MINUTE", (F.minute(col) / 5).cast("int") * 5, hour)
+    return wall_clock(col, (F.minute(col) / 5).cast("int") * 5, F.lit(0))
 
 
 def sync_run_log(feed: DataFrame, cursor: dt.datetime | str) -> DataFrame:

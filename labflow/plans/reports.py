@@ -23,8 +23,15 @@ def _tables(spark: SparkSession, data_dir: str) -> LabTables:
 
 
 def run_matrix(spark: SparkSession, data_dir: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
-               policy: str = "workday") -> DataFrame:
-    """Flagship report: distinct blocks per location on each of today's four runs and in total."""
+               policy: str = "workday", out_dir: str | None = None) -> DataFrame:
+    """Distinct blocks per location on each of today's four runs and in total, published as JSON for the dashboard."""
+    rows = _run_matrix(spark, data_dir, as_of, policy)
+    write_json_report(spark, rows, out_dir or f"{run_dir(spark, 'report')}/run_matrix")
+    return rows
+
+
+def _run_matrix(spark: SparkSession, data_dir: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
+                policy: str = "workday") -> DataFrame:
     t = _tables(spark, data_dir)
     hours = RunHours.from_codes(t.lab_codes)
     return dist.run_matrix(t.tracked_slides, t.tray_fillings, t.courier_locations, hours, as_of, policy)
@@ -33,7 +40,7 @@ def run_matrix(spark: SparkSession, data_dir: str, as_of: str | dt.datetime = DE
 def run_series(spark: SparkSession, data_dir: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
                include_total: bool = False) -> DataFrame:
     """The run matrix reshaped to one (run, location) series row per cell."""
-    return dist.run_series(run_matrix(spark, data_dir, as_of), include_total)
+    return dist.run_series(_run_matrix(spark, data_dir, as_of), include_total)
 
 
 def location_run_summary(spark: SparkSession, data_dir: str,
@@ -276,7 +283,7 @@ FROM given g
 
 
 REPORTS = {
-    "run_matrix": run_matrix,
+    "run_matrix": _run_matrix,
     "location_board": location_board,
     "location_run_summary": location_run_summary,
     "blocks_by_location": blocks_by_location,

@@ -54,7 +54,9 @@ class SyncRun:
         return self._once("orders_upserted", lambda: orders.order_state(self.feed, self.cursor))
 
     def sync_log(self) -> DataFrame:
-        return self._once("sync_runs", lambda: orders.sync_run_log(self.feed, self.cursor))
+        """The polls of this run; those that the log lacks are appended to it."""
+        return self._once("sync_runs", lambda: self.out.append(
+            "sync_runs", orders.sync_run_log(self.feed, self.cursor), "sync_id"), store=False)
 
     def expanded(self) -> DataFrame:
         return self._once("expanded_slides",
@@ -65,7 +67,8 @@ class SyncRun:
             self.slides0, self.expanded(), "order build", self.as_of))
 
     def linked(self) -> DataFrame:
-        return self._once("orders_linked", lambda: matching.link_orders_by_instance(self.orders(), self.upserted()))
+        return self._once("orders_linked", lambda: matching.link_orders_by_instance(
+            self.orders(), self.upserted(), self.blocks0))
 
     def built(self) -> DataFrame:
         return self._once("slides_built", lambda: matching.cascade_order_status(
@@ -90,7 +93,7 @@ class SyncRun:
         def build():
             labelled_orders = matching.attach_block_labels(self.linked(), self.labelled())
             candidates = self.recovered().unionByName(self.orphan_slides(), allowMissingColumns=True)
-            return matching.link_orders_by_label(labelled_orders, candidates, self.cursor)
+            return matching.link_orders_by_label(labelled_orders, candidates, self.blocks0, self.cursor)
         return self._once("orders_relinked", build)
 
     def unmatched(self) -> DataFrame:
@@ -115,7 +118,7 @@ class SyncRun:
 
     def orders_final(self) -> DataFrame:
         return self._once("orders_final", lambda: matching.link_orders_by_label(
-            self.orders_relinked(), self.slides_final(), self.cursor))
+            self.orders_relinked(), self.slides_final(), self.blocks_filled(), self.cursor))
 
     def write_all(self) -> DataFrame:
         """Store the run's final tables and return the slide table."""

@@ -92,6 +92,8 @@ COURIER_LOCATIONS = _struct(
     ("location_id", "s"), ("abbreviation", "s"), ("sort_value", "i"), ("url_hash", "s"),
 )
 
+DEPARTMENT_LOCATIONS = _struct(("department_id", "s"), ("location_id", "s"))
+
 TABLES: dict[str, T.StructType] = {
     "lis_orders": LIS_ORDERS,
     "lis_blocks": LIS_BLOCKS,
@@ -105,4 +107,5 @@ TABLES: dict[str, T.StructType] = {
     "lab_staff": LAB_STAFF,
     "lab_codes": LAB_CODES,
     "courier_locations": COURIER_LOCATIONS,
+    "department_locations": DEPARTMENT_LOCATIONS,
 }

@@ -28,18 +28,18 @@ DEFAULT_CONF: dict[str, str] = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "labflow",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
-    ``shuffle_partitions`` is the starting width of every shuffle; adaptive query
-    execution coalesces small partitions and splits skewed ones at run time, so the
-    same value serves a laptop and a large cluster reasonably well.
+    ``shuffle_partitions`` is the starting width of every shuffle. Leave it out on a cluster, so
+    that the cluster's own setting holds.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -51,8 +51,8 @@ def build_session(
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a private
-    temporary folder is created and registered as the checkpoint folder.
+    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a local session gets a
+    private temporary folder; on a cluster, where executors would not see it, this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +60,8 @@ def work_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         configured = tempfile.mkdtemp(prefix="labflow-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
+
+from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from labflow.session import materialize, run_dir
+
 JSON_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -45,14 +51,23 @@ class OutputFolder:
     """
 
     def __init__(self, spark: SparkSession, job: str, path: str | None = None):
-        from labflow.session import run_dir
-
         self.spark = spark
         self.path = (path or run_dir(spark, job)).rstrip("/")
 
     def table(self, name: str, df: DataFrame) -> DataFrame:
         return write_table(self.spark, df, f"{self.path}/{name}")
 
+    def append(self, name: str, df: DataFrame, key: str) -> DataFrame:
+        """Append the rows whose ``key`` the stored table lacks, and return the given rows."""
+        path = f"{self.path}/{name}"
+        rows = materialize(df)
+        try:
+            new = rows.join(self.spark.read.schema(df.schema).parquet(path).select(key), key, "left_anti")
+        except AnalysisException:
+            new = rows
+        materialize(new.select(*df.columns)).write.mode("append").parquet(path)
+        return rows
+
 
 def _safe_parts(relative: str) -> list[str]:
     return [p for p in relative.replace("\\", "/").split("/") if p not in ("", ".", "..")]
@@ -61,20 +76,20 @@ def _safe_parts(relative: str) -> list[str]:
 def write_label_files(labels: DataFrame, root: str) -> None:
     """Write each label ``line`` as its own text file ``{root}/{queue_path}/{file_name}``.
 
-    Label printers watch these folders, so the root must be a folder every executor
-    can reach (a shared mount). Writing is idempotent: a retried task rewrites the
-    same files with the same content.
+    Label printers watch these folders. The root's URI picks the file system, and one that
+    is not supported raises an error before any task starts. A plain path must be a folder that
+    every executor can reach (a shared mount). A retried task rewrites the same files with
+    the same content.
     """
-    import os
-
-    base = root[len("file:"):] if root.startswith("file:") else root
+    fs.FileSystem.from_uri(root)
 
     def write_partition(rows):
+        files, base = fs.FileSystem.from_uri(root)
         for row in rows:
-            folder = os.path.join(base, *_safe_parts(row["queue_path"] or "unrouted"))
-            os.makedirs(folder, exist_ok=True)
+            folder = posixpath.join(base, *_safe_parts(row["queue_path"] or "unrouted"))
+            files.create_dir(folder, recursive=True)
             name = "_".join(_safe_parts(row["file_name"])) or "label.txt"
-            with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
-                fh.write(row["line"] + "\n")
+            with files.open_output_stream(posixpath.join(folder, name)) as out:
+                out.write((row["line"] + "\n").encode())
 
     labels.select("queue_path", "file_name", "line").foreachPartition(write_partition)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labflow.functions.timefmt import instant_from_ntz
 from labflow.operators import bench, engraving
 from labflow.sinks import OutputFolder
 from labflow.sources.tables import LabTables
@@ -23,11 +22,11 @@ STREAM_BLOCK_COLS = ["block_id", "block_inst", "engraved_at", "times_engraved",
 
 
 def engraving_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
-                     max_files_per_trigger: int | None = None, lateness: str = "1 day") -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Run engraving ingest over the landed engraver files; returns the current block table.
 
-    Copies of a record (same ``seq``) are dropped across batches while they arrive
-    within ``lateness`` of each other (by arrival time).
+    A record counts however late it lands. Copies (same ``seq``) are told by the stored
+    numbers of all records applied so far.
     """
     t = LabTables(spark, data_dir)
     out = OutputFolder(spark, "engraving_stream", out_dir)
@@ -35,7 +34,7 @@ def engraving_stream(spark: SparkSession, data_dir: str, out_dir: str | None = N
     blocks0, slides0 = t.tracked_blocks, t.tracked_slides
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        checked = engraving.validate_engravings(df.drop("_t")).persist()
+        checked = engraving.validate_engravings(versions.unseen(df, batch_id)).persist()
         quarantined = checked.filter(~F.col("valid"))
         quarantined.write.mode("overwrite").parquet(f"{out.path}/engravings_quarantined/batch_id={batch_id}")
         batch_summary = engraving.engraving_summary(checked.filter(F.col("valid")))
@@ -56,12 +55,7 @@ def engraving_stream(spark: SparkSession, data_dir: str, out_dir: str | None = N
         checked.unpersist()
 
     feed = table_stream(spark, data_dir, "engraver_feed", source, max_files_per_trigger)
-    deduped = (
-        feed.withColumn("_t", instant_from_ntz(F.col("arrived_at")))
-        .withWatermark("_t", lateness)
-        .dropDuplicates(["seq", "_t"])
-    )
-    run_until_caught_up(deduped, f"{out.path}/_checkpoint", on_batch)
+    run_until_caught_up(feed, f"{out.path}/_checkpoint", on_batch)
     last = versions.last_committed()
     blocks = blocks0 if last is None else versions.read("tracked_blocks", last)
     return blocks.select(*STREAM_BLOCK_COLS)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labflow.functions.timefmt import instant_from_ntz
+from labflow.functions.timefmt import wall_clock
 from labflow.sinks import OutputFolder
-from labflow.streaming.runner import read_if_exists, run_until_caught_up, table_stream
+from labflow.streaming.runner import BatchVersions, read_if_exists, run_until_caught_up, table_stream
 
 THROUGHPUT_COLS = ["tech", "slot", "print_count"]
 THROUGHPUT_SCHEMA = T.StructType([
@@ -20,56 +20,45 @@ THROUGHPUT_SCHEMA = T.StructType([
 def nearest_quarter_hour(col):
     """The quarter hour ``c`` with ``c - 7:30 <= col < c + 7:30``, as a wall-clock time."""
     shifted = F.timestamp_add("SECOND", F.lit(450), col)
-    hour = F.date_trunc("hour", shifted).cast(T.TimestampNTZType())
-    return F.timestamp_add("MINUTE", (F.minute(shifted) / 15).cast("int") * 15, hour)
-
-
-def print_counts(events: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Running print counts per technician and quarter-hour window of a bench event stream.
-
-    Copies of an event (same ``seq``) count once. Windows are 15 minutes wide and
-    centred on the quarter hours; the watermark lets Spark finish a window and drop
-    its state once no event within ``lateness`` of it can still arrive.
-    """
-    prints = (
-        events.filter(F.col("kind") == "print")
-        .withColumn("_t", instant_from_ntz(F.col("event_at")))
-        .withWatermark("_t", lateness)
-        .dropDuplicates(["seq", "_t"])
-    )
-    return prints.groupBy(
-        F.window("_t", "15 minutes", "15 minutes", "7 minutes 30 seconds").alias("_w"),
-        F.col("username").alias("tech"),
-        nearest_quarter_hour(F.col("event_at")).alias("slot"),
-    ).agg(F.count(F.lit(1)).alias("print_count"))
+    return wall_clock(shifted, (F.minute(shifted) / 15).cast("int") * 15, F.lit(0))
 
 
 def cut_throughput_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          source: str | None = None, max_files_per_trigger: int | None = None,
-                          lateness: str = "1 hour") -> DataFrame:
+                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream bench events into per-technician quarter-hour print counts.
 
-    Each micro-batch writes the windows it changed (update mode) as its own folder,
-    so a replayed batch rewrites the same folder. The current counts are the latest
-    written row of each (technician, slot).
+    Each micro-batch adds the counts of its own new prints, so a print counts however late it
+    lands, and a replayed batch rewrites its own counts. Windows that ended before the latest
+    print seen are written to ``finished_windows``; one that gains a late print is written again.
     """
     out = OutputFolder(spark, "cut_throughput_stream", out_dir)
-    updates = f"{out.path}/window_updates"
+    versions = BatchVersions(spark, f"{out.path}/state")
+    counts = f"{versions.root}/print_counts"
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df.select(*THROUGHPUT_COLS).write.mode("overwrite").parquet(f"{updates}/batch_id={int(batch_id)}")
+        prints = versions.unseen(df.filter(F.col("kind") == "print"), batch_id)
+        added = versions.write("print_counts", batch_id, prints.groupBy(
+            F.col("username").alias("tech"), nearest_quarter_hour(F.col("event_at")).alias("slot"),
+        ).agg(F.count(F.lit(1)).alias("print_count"), F.max("event_at").alias("latest")))
+        so_far = spark.read.parquet(counts).filter(F.col("batch_id") <= int(batch_id))
+        newest = so_far.agg(F.max("latest").alias("newest"))
+        before = so_far.filter(F.col("batch_id") < int(batch_id)).agg(F.max("latest").alias("newest_before"))
+        ended = F.timestamp_add("SECOND", F.lit(450), F.col("slot"))
+        touched = added.select("slot").distinct().withColumn("touched", F.lit(True))
+        finished = (
+            _totals(so_far).join(F.broadcast(newest)).join(F.broadcast(before)).join(touched, "slot", "left")
+            .filter((ended <= F.col("newest"))
+                    & (F.col("touched") | F.col("newest_before").isNull() | (ended > F.col("newest_before"))))
+        )
+        finished.select(*THROUGHPUT_COLS).write.mode("overwrite").parquet(
+            f"{out.path}/finished_windows/batch_id={int(batch_id)}")
+        versions.commit(batch_id)
 
     stream = table_stream(spark, data_dir, "bench_events", source, max_files_per_trigger)
-    run_until_caught_up(print_counts(stream, lateness), f"{out.path}/_checkpoint", on_batch, "update")
-    return current_counts(spark, updates)
+    run_until_caught_up(stream, f"{out.path}/_checkpoint", on_batch)
+    written = read_if_exists(spark, counts)
+    return spark.createDataFrame([], THROUGHPUT_SCHEMA) if written is None else _totals(written)
 
 
-def current_counts(spark: SparkSession, updates: str) -> DataFrame:
-    written = read_if_exists(spark, updates)
-    if written is None:
-        return spark.createDataFrame([], THROUGHPUT_SCHEMA)
-    return (
-        written.groupBy("tech", "slot")
-        .agg(F.max_by("print_count", "batch_id").alias("print_count"))
-        .select(*THROUGHPUT_COLS)
-    )
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("tech", "slot").agg(F.sum("print_count").alias("print_count")).select(*THROUGHPUT_COLS)

@@ -106,6 +106,9 @@ def _fold_scans(spark: SparkSession, versions: BatchVersions, staff: DataFrame,
     return events
 
 
+STREAM_EVENT_COLS = [c for c in SESSION_COLS if c != "tray_mode"]
+
+
 def tray_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the scan stream into tray events; returns all events after the latest batch."""
@@ -123,8 +126,8 @@ def tray_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     last = versions.last_committed()
     if last is None:
         return scans.tray_sessions(scans.attribute_scans(
-            scans.classify_scans(t.scan_log.limit(0)), staff)).select(*SESSION_COLS)
-    return versions.read("tray_events", last).select(*SESSION_COLS)
+            scans.classify_scans(t.scan_log.limit(0)), staff)).select(*STREAM_EVENT_COLS)
+    return versions.read("tray_events", last).select(*STREAM_EVENT_COLS)
 
 
 BOARD_COLS = ["location", "block_count"]

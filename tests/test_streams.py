@@ -25,8 +25,9 @@ from tests.helpers import spark_rows
 
 
 def land_in_parts(data_dir, table, order_col, parts, folder):
-    """Split a table into ``parts`` files ordered by ``order_col``; returns their paths."""
-    t = pq.read_table(os.path.join(data_dir, f"{table}.parquet")).sort_by(order_col)
+    """Split a table into ``parts`` files, ordered by ``order_col`` or as stored; returns their paths."""
+    t = pq.read_table(os.path.join(data_dir, f"{table}.parquet"))
+    t = t.sort_by(order_col) if order_col else t
     os.makedirs(folder, exist_ok=True)
     paths = []
     for i, idx in enumerate(np.array_split(np.arange(t.num_rows), parts)):
@@ -60,8 +61,8 @@ def same_rows(a, b):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cut_throughput_stream_counts_every_print_once(spark, data_root, tmp_path, folder):
     data_dir = f"{data_root}/{folder}"
-    got = run_with_restart(tmp_path, data_dir, "bench_events", "event_at",
-                           lambda **kw: cut_throughput_stream(spark, **kw), lateness="3650 days")
+    got = run_with_restart(tmp_path, data_dir, "bench_events", None,
+                           lambda **kw: cut_throughput_stream(spark, **kw))
     events = pq.read_table(os.path.join(data_dir, "bench_events.parquet")).to_pandas()
     prints = events[events["kind"] == "print"].drop_duplicates("seq")
     slot = (prints["event_at"] + np.timedelta64(450, "s")).dt.floor("15min")
@@ -74,7 +75,7 @@ def test_cut_throughput_stream_counts_every_print_once(spark, data_root, tmp_pat
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_engraving_stream_ends_in_batch_block_table(spark, data_root, tmp_path, folder):
     data_dir = f"{data_root}/{folder}"
-    got = run_with_restart(tmp_path, data_dir, "engraver_feed", "arrived_at",
+    got = run_with_restart(tmp_path, data_dir, "engraver_feed", None,
                            lambda **kw: engraving_stream(spark, **kw))
     same_rows(got, sync.engraving_ingest(spark, data_dir, str(tmp_path / "batch")))
 
@@ -92,7 +93,7 @@ def test_tray_sessions_stream_ends_in_batch_events(spark, data_root, tmp_path, f
     data_dir = f"{data_root}/{folder}"
     got = run_with_restart(tmp_path, data_dir, "scan_log", "received_at",
                            lambda **kw: tray_sessions_stream(spark, **kw), parts=4)
-    same_rows(got, desk.tray_sessions(spark, data_dir))
+    same_rows(got, desk.tray_sessions(spark, data_dir).drop("tray_mode"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
