@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labflow.llm.storage import stored
@@ -169,13 +169,18 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     texts = texts.withColumn("part", F.expr(f"CAST((doc_id - {low}L) DIV {width}L AS INT)"))
     model = docs.sparkSession.sparkContext.broadcast(train(texts.where("learn")))
 
-    words = stored(texts.mapInArrow(_word_rows, "part int, word long, own int"), "group-words")
-    counts = stored(words.groupBy("word").agg(F.sum("own").alias("total")), "word-counts")
-    seen = counts.agg(F.sum("total").alias("tokens"), F.count_if(F.col("total") > 0).alias("words")).first()
+    # A word has at most a few rows for each group of documents, so even a frequent one fits a window.
+    same = Window.partitionBy("word")
+    words = stored(
+        texts.mapInArrow(_word_rows, "part int, word long, own int")
+        .select("part", "word", "own", F.sum("own").over(same).alias("total"),
+                (F.row_number().over(same.orderBy("part")) == 1).alias("first")),
+        "word-counts")
+    seen = words.agg(F.sum("own").alias("tokens"), F.count_if(F.col("first") & (F.col("total") > 0)).alias("words")).first()
     ends = size["ends"]
     tokens, distinct = (seen["tokens"] or 0) + ends, seen["words"] + (ends > 0)
     # A group counts its own words itself; the others' share is sent where there is one.
-    elsewhere = words.join(counts, "word").where("total != own").select("part", "word", "total")
+    elsewhere = words.where("total != own").select("part", "word", "total")
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, learned = left.column("doc_id").to_numpy(), left.column("learn").to_numpy()
