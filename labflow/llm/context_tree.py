@@ -25,7 +25,7 @@ from labflow.llm.wordhash import Slice, mix, slices
 DEPTH = 4
 SLOT_BITS = 22
 GROUP_BYTES = 16 << 20
-GRAM_BYTES = 4 << 20
+GRAM_BYTES = 1 << 20
 
 
 def byte_grams(part: Slice) -> tuple[np.ndarray, np.ndarray]:
