@@ -293,11 +293,8 @@ def source_block_details(keys: DataFrame, source_blocks: DataFrame) -> DataFrame
     )
 
 
-def insert_unengraved_blocks(blocks: DataFrame, details: DataFrame, as_of: dt.datetime | str) -> DataFrame:
-    """Existing blocks unchanged plus one never-engraved block per new block id (lowest instance wins).
-
-    Adds ``added``.
-    """
+def unengraved_blocks(blocks: DataFrame, details: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """One never-engraved block per block id that ``blocks`` lacks (lowest instance wins)."""
     fresh = (
         details.filter(F.col("block_id").isNotNull())
         .groupBy("block_id")
@@ -319,6 +316,4 @@ def insert_unengraved_blocks(blocks: DataFrame, details: DataFrame, as_of: dt.da
             cols.append(note.alias(c))
         else:
             cols.append(F.lit(None).cast(typ).alias(c))
-    return blocks.withColumn("added", F.lit(False)).unionByName(
-        fresh.select(*cols).withColumn("added", F.lit(True))
-    )
+    return fresh.select(*cols)

@@ -106,6 +106,30 @@ def order_state(feed: DataFrame, cursor: dt.datetime | str) -> DataFrame:
     )
 
 
+def continue_orders(stored: DataFrame, changed: DataFrame, slides: DataFrame) -> DataFrame:
+    """Order state of the orders to work on when a sync continues from a stored order table.
+
+    These are the ``changed`` orders, merged with what is stored of them, and stored orders
+    that still have no slides. A poll is applied whole by one run, so poll times decide which
+    side is earlier, also when a poll lands late. Stored links stay.
+    """
+    waiting = stored.filter(F.col("order_link").isNull()).join(slides.select(*ORDER_KEY), ORDER_KEY, "left_anti")
+    known = stored.join(changed.select(*ORDER_KEY), ORDER_KEY, "left_semi")
+    return (
+        waiting.unionByName(known).distinct().unionByName(changed).groupBy(*ORDER_KEY)
+        .agg(
+            F.min_by(F.struct("stain_id", "block_inst"), "first_synced_at").alias("_first"),
+            F.max_by(F.struct(*LATEST_FIELDS), "last_synced_at").alias("_last"),
+            F.min("first_synced_at").alias("first_synced_at"),
+            F.max("last_synced_at").alias("last_synced_at"),
+            F.sum("times_updated").cast("int").alias("times_updated"),
+            F.max("order_link").alias("order_link"),
+            F.max("block_label").alias("block_label"),
+        )
+        .select("*", "_first.*", "_last.*").select(*ORDER_STATE_COLS, "status_by")
+    )
+
+
 def poll_slot(col):
     """Start of the five-minute poll slot of a landing time."""
     return wall_clock(col, (F.minute(col) / 5).cast("int") * 5, F.lit(0))

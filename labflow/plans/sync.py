@@ -1,10 +1,9 @@
 """Stain-order sync and engraving ingest jobs.
 
 A sync run reads the LIS order feed after a cursor, rebuilds the order table, logs
-the polls, then runs the three matching passes (build, orphan recovery, back-fill),
-each reading the tables the previous pass stored. Intermediate tables are written
-to the run's output folder, which keeps each pass's plan short and lets a failed
-run resume from stored state rather than from the feed.
+the polls, then runs the three matching passes (build, orphan recovery, back-fill).
+Each pass gives a small set of changes. Those that several steps read are stored in the
+run's output folder, and all passes merge into the slide, order and block tables once.
 """
 
 from __future__ import annotations
@@ -26,7 +25,12 @@ SYNC_SLIDE_COLS = ["slide_id", "block_id", "order_link", "block_inst", "slide_co
 
 
 class SyncRun:
-    """One order sync over a feed, with every pass's tables computed and stored once."""
+    """One order sync over a feed: small sets of changes first, then one merge into each tracked table.
+
+    ``state`` holds the tables an earlier run left (``stain_orders``, ``tracked_slides``,
+    ``tracked_blocks``), and the feed then only the polls since. Orders still without slides are
+    tried again along with those the new polls changed.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, job: str,
                  cursor: dt.datetime | str = CURSOR, as_of: dt.datetime | str | None = None,
@@ -39,37 +43,38 @@ class SyncRun:
         self.site = site
         self.feed = feed if feed is not None else self.t.lis_orders
         state = state or {}
+        self.orders0 = state.get("stain_orders")
         self.blocks0 = state.get("tracked_blocks", self.t.tracked_blocks)
         self.slides0 = state.get("tracked_slides", self.t.tracked_slides)
         self._cache: dict[str, DataFrame] = {}
 
-    def _once(self, name: str, build, store: bool = True) -> DataFrame:
-        """Build a step's table once; store it unless only one later step reads it."""
+    def _once(self, name: str, build, store: bool = False) -> DataFrame:
+        """Build a step once, and store it if several later steps read it."""
         if name not in self._cache:
             df = build()
             self._cache[name] = self.out.table(name, df) if store else df
         return self._cache[name]
 
     def orders(self) -> DataFrame:
-        return self._once("orders_upserted", lambda: orders.order_state(self.feed, self.cursor))
+        """The orders this run works on."""
+        def build():
+            changed = orders.order_state(self.feed, self.cursor)
+            return changed if self.orders0 is None else orders.continue_orders(self.orders0, changed, self.slides0)
+        return self._once("orders_changed", build, store=True)
 
     def sync_log(self) -> DataFrame:
         """The polls of this run; those that the log lacks are appended to it."""
         return self._once("sync_runs", lambda: self.out.append(
-            "sync_runs", orders.sync_run_log(self.feed, self.cursor), "sync_id"), store=False)
+            "sync_runs", orders.sync_run_log(self.feed, self.cursor), "sync_id"))
 
     def expanded(self) -> DataFrame:
         return self._once("expanded_slides",
-                          lambda: matching.expand_slides(self.orders(), self.blocks0, self.site))
+                          lambda: matching.expand_slides(self.orders(), self.blocks0, self.site), store=True)
 
     def upserted(self) -> DataFrame:
         return self._once("slides_upserted", lambda: matching.upsert_slides(
             self.slides0, self.expanded(), "order build", self.as_of))
 
-    def linked(self) -> DataFrame:
-        return self._once("orders_linked", lambda: matching.link_orders_by_instance(
-            self.orders(), self.upserted(), self.blocks0))
-
     def built(self) -> DataFrame:
         return self._once("slides_built", lambda: matching.cascade_order_status(
             self.upserted(), self.orders(), self.t.lab_codes, self.t.lab_staff, self.as_of))
@@ -79,7 +84,8 @@ class SyncRun:
             self.orders(), self.slides0, self.expanded(), self.blocks0, self.cursor))
 
     def labelled(self) -> DataFrame:
-        return self._once("orphan_labels", lambda: matching.resolve_block_labels(self.orphans(), self.t.lis_blocks))
+        return self._once("orphan_labels", lambda: matching.resolve_block_labels(
+            self.orphans(), self.t.lis_blocks), store=True)
 
     def orphan_slides(self) -> DataFrame:
         return self._once("orphan_slides", lambda: matching.expand_orphan_slides(
@@ -89,43 +95,46 @@ class SyncRun:
         return self._once("slides_recovered", lambda: matching.upsert_slides(
             self.built(), self.orphan_slides(), "orphan recovery", self.as_of))
 
-    def orders_relinked(self) -> DataFrame:
-        def build():
-            labelled_orders = matching.attach_block_labels(self.linked(), self.labelled())
-            candidates = self.recovered().unionByName(self.orphan_slides(), allowMissingColumns=True)
-            return matching.link_orders_by_label(labelled_orders, candidates, self.blocks0, self.cursor)
-        return self._once("orders_relinked", build)
-
     def unmatched(self) -> DataFrame:
         return self._once("unmatched_orders", lambda: matching.unmatched_orders(
-            self.orders(), self.t.lis_blocks, self.blocks0), store=False)
+            self.orders(), self.t.lis_blocks, self.blocks0))
 
     def details(self) -> DataFrame:
         return self._once("source_block_details", lambda: matching.source_block_details(
-            self.unmatched(), self.t.lis_blocks), store=False)
+            self.unmatched(), self.t.lis_blocks))
 
-    def blocks_filled(self) -> DataFrame:
-        return self._once("blocks_backfilled", lambda: matching.insert_unengraved_blocks(
-            self.blocks0, self.details(), self.as_of))
+    def blocks_added(self) -> DataFrame:
+        """Blocks that orders name and the tracking side has never seen."""
+        return self._once("blocks_added", lambda: matching.unengraved_blocks(
+            self.blocks0, self.details(), self.as_of), store=True)
 
     def backfill_slides(self) -> DataFrame:
         return self._once("backfill_slides", lambda: matching.expand_slides(
-            self.orders(), self.blocks_filled().filter(F.col("added")).drop("added"), self.site), store=False)
+            self.orders(), self.blocks_added(), self.site))
 
     def slides_final(self) -> DataFrame:
         return self._once("slides_backfilled", lambda: matching.upsert_slides(
             self.recovered(), self.backfill_slides(), "unengraved back-fill", self.as_of))
 
-    def orders_final(self) -> DataFrame:
-        return self._once("orders_final", lambda: matching.link_orders_by_label(
-            self.orders_relinked(), self.slides_final(), self.blocks_filled(), self.cursor))
+    def linked(self, slides: DataFrame) -> DataFrame:
+        """The order table, linked by block instance to the given slides."""
+        table = self.orders()
+        if self.orders0 is not None:
+            table = self.orders0.join(table, orders.ORDER_KEY, "left_anti").unionByName(table)
+        return matching.link_orders_by_instance(table, slides, self.blocks0)
+
+    def relinked(self, slides: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The order table, linked by block instance and then by block designator."""
+        labelled = matching.attach_block_labels(self.linked(slides), self.labelled())
+        return matching.link_orders_by_label(labelled, slides, blocks, self.cursor)
 
     def write_all(self) -> DataFrame:
-        """Store the run's final tables and return the slide table."""
+        """Store the block, slide and order tables and the log, each once; returns the slide table."""
         self.sync_log()
-        self.orders_final()
-        self.out.table("tracked_blocks", self.blocks_filled().drop("added"))
-        return self.out.table("tracked_slides", self.slides_final())
+        blocks = self.out.table("tracked_blocks", self.blocks0.unionByName(self.blocks_added()))
+        slides = self.out.table("tracked_slides", self.slides_final())
+        self.out.table("stain_orders", self.relinked(slides, blocks))
+        return slides
 
 
 def changed_orders(spark: SparkSession, data_dir: str, cursor=CURSOR, limit: int | None = None) -> DataFrame:
@@ -169,7 +178,7 @@ def upsert_slides(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def link_orders_by_instance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orders linked to the slides made for their block instance."""
     run = SyncRun(spark, data_dir, out_dir, "link_orders_by_instance")
-    linked = run.out.table("stain_orders", run.linked())
+    linked = run.out.table("stain_orders", run.linked(run.upserted()))
     return linked.select("specimen_id", "part_inst", "stain_inst", "block_inst", "order_link",
                          F.col("order_link").isNotNull().alias("linked"))
 
@@ -185,8 +194,8 @@ def cascade_order_status(spark: SparkSession, data_dir: str, out_dir: str | None
 def build_slides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normal matching pass: expand, upsert, link by instance, cascade status."""
     run = SyncRun(spark, data_dir, out_dir, "build_slides")
-    run.out.table("stain_orders", run.linked())
     slides = run.out.table("tracked_slides", run.built())
+    run.out.table("stain_orders", run.linked(slides))
     return slides.select("slide_id", "block_id", "order_link", "block_inst", "slide_count", "status", "to_print",
                          "times_printed", "times_updated")
 
@@ -212,15 +221,15 @@ def expand_orphan_slides(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orphan pass after the build pass: the slide table with orphan slides merged in."""
     run = SyncRun(spark, data_dir, out_dir, "recover_orphans")
-    run.out.table("stain_orders", run.orders_relinked())
     slides = run.out.table("tracked_slides", run.recovered())
+    run.out.table("stain_orders", run.relinked(slides, run.blocks0))
     return slides.select("slide_id", "block_id", "order_link", "block_inst", "slide_count", "times_updated")
 
 
 def link_orders_by_label(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orders still unlinked after the build pass, linked by block designator."""
     run = SyncRun(spark, data_dir, out_dir, "link_orders_by_label")
-    linked = run.out.table("stain_orders", run.orders_relinked())
+    linked = run.out.table("stain_orders", run.relinked(run.recovered(), run.blocks0))
     return linked.select("specimen_id", "part_inst", "stain_inst", "block_label", "order_link",
                          F.col("order_link").isNotNull().alias("linked"))
 
@@ -235,12 +244,16 @@ def source_block_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return SyncRun(spark, data_dir, None, "source_block_details").details()
 
 
+def _blocks_marked(run: SyncRun) -> DataFrame:
+    """The block table after a run, with ``added`` true on the blocks it added."""
+    return run.blocks0.withColumn("added", F.lit(False)).unionByName(run.blocks_added().withColumn("added", F.lit(True)))
+
+
 def insert_unengraved_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The block table with never-engraved LIS blocks added."""
     run = SyncRun(spark, data_dir, out_dir, "insert_unengraved_blocks")
-    blocks = run.blocks_filled()
-    run.out.table("tracked_blocks", blocks.drop("added"))
-    return blocks.select("block_id", "specimen_id", "part_inst", "block_inst", "block_label", "patient",
+    run.out.table("tracked_blocks", run.blocks0.unionByName(run.blocks_added()))
+    return _blocks_marked(run).select("block_id", "specimen_id", "part_inst", "block_inst", "block_label", "patient",
                          "times_engraved", "status", "embedded", "any_printed", "added")
 
 
@@ -248,7 +261,7 @@ def backfill_unengraved(spark: SparkSession, data_dir: str, out_dir: str | None
     """Back-fill pass: add unengraved blocks, expand and upsert their slides, link by label."""
     run = SyncRun(spark, data_dir, out_dir, "backfill_unengraved")
     run.write_all()
-    return run.blocks_filled().select("block_id", "specimen_id", "part_inst", "block_inst", "block_label",
+    return _blocks_marked(run).select("block_id", "specimen_id", "part_inst", "block_inst", "block_label",
                                       "times_engraved", "added")
 
 
