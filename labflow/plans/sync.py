@@ -62,9 +62,9 @@ class SyncRun:
             return changed if self.orders0 is None else orders.continue_orders(self.orders0, changed, self.slides0)
         return self._once("orders_changed", build, store=True)
 
-    def sync_log(self) -> DataFrame:
-        """The polls of this run; those that the log lacks are appended to it."""
-        return self._once("sync_runs", lambda: self.out.append(
+    def sync_log(self, log: OutputFolder | None = None) -> DataFrame:
+        """The polls of this run; those that the log lacks are appended to it (``log``: the folder that holds it)."""
+        return self._once("sync_runs", lambda: (log or self.out).append(
             "sync_runs", orders.sync_run_log(self.feed, self.cursor), "sync_id"))
 
     def expanded(self) -> DataFrame:
@@ -128,9 +128,9 @@ class SyncRun:
         labelled = matching.attach_block_labels(self.linked(slides), self.labelled())
         return matching.link_orders_by_label(labelled, slides, blocks, self.cursor)
 
-    def write_all(self) -> DataFrame:
+    def write_all(self, log: OutputFolder | None = None) -> DataFrame:
         """Store the block, slide and order tables and the log, each once; returns the slide table."""
-        self.sync_log()
+        self.sync_log(log)
         blocks = self.out.table("tracked_blocks", self.blocks0.unionByName(self.blocks_added()))
         slides = self.out.table("tracked_slides", self.slides_final())
         self.out.table("stain_orders", self.relinked(slides, blocks))
