@@ -138,14 +138,15 @@ def upsert_slides(slides: DataFrame, new: DataFrame, origin: str, as_of: dt.date
 
     Existing ids get order and block fields refreshed and one more update; print and
     tray state stay. New ids are inserted with print and tray state empty. Ids only
-    in the table are unchanged, so a lower slide count removes nothing.
+    in the table are unchanged, so a lower slide count removes nothing. A missing id (its block
+    lacks a designator) counts as one id, so that repeated syncs don't pile up such slides.
     """
     n = new.select([F.col(c).alias(f"n_{c}") for c in new.columns])
     joined = slides.withColumn("_exists", F.lit(True)).join(
-        n, F.col("slide_id") == F.col("n_slide_id"), "full_outer"
+        n.withColumn("_new", F.lit(True)), F.col("slide_id").eqNullSafe(F.col("n_slide_id")), "full_outer"
     )
     exists = F.col("_exists").isNotNull()
-    has_new = F.col("n_slide_id").isNotNull()
+    has_new = F.col("_new").isNotNull()
     stamp = audit.stamp(ts_lit(as_of))
     out = []
     for c in slides.columns:

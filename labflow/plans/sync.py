@@ -271,6 +271,22 @@ def order_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None, c
     return run.write_all().select(*SYNC_SLIDE_COLS)
 
 
+def order_slide_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every synced order with the slides it wants and has after a sync, and what is wrong with them."""
+    run = SyncRun(spark, data_dir, out_dir, "order_slide_audit")
+    held = run.write_all().groupBy(*orders.ORDER_KEY).agg(F.count("*").alias("held"))
+    finding = (
+        F.when(F.col("block_inst") == 0, "no block").when(F.col("held") < F.col("wanted"), "missing")
+        .when(F.col("held") > F.col("wanted"), "surplus").otherwise("complete")
+    )
+    return (
+        run.orders().join(held, orders.ORDER_KEY, "left")
+        .withColumn("wanted", F.greatest(F.coalesce("slide_count", F.lit(0)), F.lit(0)))
+        .withColumn("held", F.coalesce("held", F.lit(0)))
+        .select(*orders.ORDER_KEY, "wanted", "held", finding.alias("finding"))
+    )
+
+
 # Engraving ingest.
 
 VALIDATION_COLS = ["seq", "file_name", "block_id", "engraved_stamp", "engraved_at", "valid", "reason"]
@@ -312,9 +328,10 @@ def upsert_engraved_blocks(spark: SparkSession, data_dir: str, out_dir: str | No
                          "times_engraved", "note")
 
 
-def engraving_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def engraving_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     tables: LabTables | None = None) -> DataFrame:
     """Whole engraving job: validate, upsert blocks, cancel superseded slides, store both."""
-    t = LabTables(spark, data_dir)
+    t = tables or LabTables(spark, data_dir)
     out = OutputFolder(spark, "engraving_ingest", out_dir)
     blocks, slides = ingest_engravings(spark, t.tracked_blocks, t.tracked_slides, t.engraver_feed, out)
     out.table("tracked_blocks", blocks.drop("touched"))

@@ -42,6 +42,11 @@ class LabTables:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def after(self, folder: str, *names: str) -> LabTables:
+        """The same tables, with ``names`` as a job stored them in ``folder``."""
+        stored = {name: self.spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}") for name in names}
+        return LabTables(self.spark, self.data_dir, self._cache | stored)
+
     def codes(self, code_set: str) -> DataFrame:
         """Rows of one lab code set, with copies removed."""
         return (
