@@ -2,11 +2,12 @@
 
 Every byte is eight binary decisions. Each decision is estimated after the previous 0, 1, ...
 ``DEPTH`` bytes with the Krichevsky-Trofimov rule, and the estimates of all depths are mixed with
-the weights that context-tree weighting gives them on the training text. A word-frequency
-model with add-one smoothing stands beside it for comparison.
+the weights that context-tree weighting gives them on the training text.
 
 Texts are scored as tokens: words in lower case (A to Z) and one end. As bytes, a space follows
-every word but the last, and a line feed ends the text.
+every word and a line feed ends the text, so the bytes tell where each token ends. This lets the
+tree's probability of a whole token be mixed once more, with the token's share of the training
+tokens: short contexts predict spelling well, but not which words are common.
 """
 
 from __future__ import annotations
@@ -26,25 +27,33 @@ DEPTH = 4
 SLOT_BITS = 22
 GROUP_BYTES = 16 << 20
 GRAM_BYTES = 1 << 20
+TREE_SHARE = 0.8
+LN10 = np.log(10)
 
 
 def byte_grams(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts as scored: its document, and the byte (lowest) with the ``DEPTH`` before it."""
+    """For every byte of the texts as scored: its token, and the byte (lowest) with the ``DEPTH`` before it.
+
+    Tokens are numbered by place: all words first, then the end of each document.
+    """
     doc, sizes = part.documents(), part.ends - part.starts
-    counts = np.diff(part.first)
-    lengths = np.bincount(doc, sizes + 1, minlength=len(counts)).astype(np.int64) + (counts == 0)
-    ends = np.cumsum(lengths)
-    shift = np.cumsum(counts == 0)[doc] + np.cumsum(sizes + 1) - sizes - 1
+    docs = len(part.first) - 1
+    ends = np.cumsum(np.bincount(doc, sizes + 1, minlength=docs).astype(np.int64) + 1) - 1
+    begins = np.cumsum(sizes + 1) - sizes - 1 + doc
     word = np.repeat(np.arange(len(sizes)), sizes)
     inside = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    text = np.full(int(ends[-1]), 32, dtype=np.uint64)
-    text[shift[word] + inside] = part.data[part.starts[word] + inside]
-    text[ends - 1] = 10
-    place = np.arange(len(text)) - np.repeat(ends - lengths, lengths)
+    text = np.full(int(ends[-1]) + 1, 32, dtype=np.uint64)
+    text[begins[word] + inside] = part.data[part.starts[word] + inside]
+    text[ends] = 10
+    token = np.empty(len(text), dtype=np.int64)
+    token[ends] = len(sizes) + np.arange(docs)
+    token[text != 10] = np.repeat(np.arange(len(sizes)), sizes + 1)
+    lengths = np.diff(ends, prepend=-1)
+    place = np.arange(len(text)) - np.repeat(ends - lengths + 1, lengths)
     grams = text.copy()
     for back in range(1, DEPTH + 1):
         grams[back:] |= np.where(place[back:] >= back, text[:-back], np.uint64(0)) << np.uint64(8 * back)
-    return np.repeat(np.arange(len(lengths)), lengths), grams
+    return token, grams
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +164,7 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     empty one, which is its end alone. Rows without an id are left out.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that training texts have), ``train_tokens``,
-    ``base_score`` (log10 probability by word frequency) and ``score`` (by the context tree).
+    ``base_score`` (log10 probability by word frequency, add-one smoothed) and ``score`` (by the model).
 
     Word counts are too many to send to every task. Documents are grouped by ranges of ids,
     about ``GROUP_BYTES`` of text each, and a group gets the counts of its own words.
@@ -184,24 +193,30 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, learned = left.column("doc_id").to_numpy(), left.column("learn").to_numpy()
-        known = right.select(["word", "total"]).to_pandas().drop_duplicates("word").set_index("word")["total"]
+        counts = right.select(["word", "total"]).to_pandas().drop_duplicates("word").set_index("word")["total"]
         parts = list(slices(left.column("text"), lower=True, slice_bytes=GRAM_BYTES))
         doc = np.concatenate([p.documents() + p.rows.start for p in parts])
         which, distinct_words = pd.factorize(np.concatenate([p.hashes() for p in parts]).view(np.int64))
         own = np.bincount(which, learned[doc], minlength=len(distinct_words))
-        total = known.reindex(distinct_words).to_numpy(dtype=float, na_value=np.nan)
+        total = counts.reindex(distinct_words).to_numpy(dtype=float, na_value=np.nan)
         total = np.where(np.isnan(total), own, total)[which]
         scale = np.log10(tokens + distinct + 1)
-        base = np.bincount(doc, np.log10(total + 1) - scale, minlength=len(ids)) + np.log10(ends + 1) - scale
+        frequency, end = np.log10(total + 1) - scale, np.log10(ends + 1) - scale
         n_known = np.bincount(doc, total > 0, minlength=len(ids)) + (ends > 0)
-        scores = []
+        scores, at = [], 0
         for p in parts:
             owner, grams = byte_grams(p)
             code, grams = pd.factorize(grams)
-            scores.append(np.bincount(owner, log10_probabilities(grams, model.value)[code], minlength=len(p.first) - 1))
+            words, docs = len(p.starts), len(p.first) - 1
+            tree = np.bincount(owner, log10_probabilities(grams, model.value)[code], minlength=words + docs)
+            # Frequency says nothing of words that training texts lack: the tree alone spells them.
+            known = np.append(np.where(total[at : at + words] > 0, frequency[at : at + words], -np.inf), np.full(docs, end))
+            mixed = np.logaddexp(tree * LN10 + np.log(TREE_SHARE), known * LN10 + np.log(1 - TREE_SHARE)) / LN10
+            scores.append(np.bincount(np.append(p.documents(), np.arange(docs)), mixed, minlength=docs))
+            at += words
         return pa.table({
             "doc_id": ids, "n_tokens": np.bincount(doc, minlength=len(ids)) + 1, "n_known": n_known.astype(np.int64),
-            "train_tokens": np.full(len(ids), tokens), "base_score": base, "score": np.concatenate(scores)})
+            "train_tokens": np.full(len(ids), tokens), "base_score": np.bincount(doc, frequency, minlength=len(ids)) + end, "score": np.concatenate(scores)})
 
     kinds = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return texts.groupBy("part").cogroup(elsewhere.groupBy("part")).applyInArrow(run, kinds)
