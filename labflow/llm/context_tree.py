@@ -94,15 +94,17 @@ def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     steps = ", ".join(f"struct((gram & -256L) | {1 << k}L | shiftright(gram & 255L, {8 - k}) AS key, shiftright(gram, {7 - k}) & 1L AS bit)" for k in range(8))
     level = grams.select(F.explode(F.expr(f"array({steps})")).alias("s"), "n").groupBy("s.key").agg(
         F.sum(F.expr("IF(s.bit = 0, n, 0)")).alias("zeros"), F.sum(F.expr("IF(s.bit = 1, n, 0)")).alias("ones"))
-    level = stored(level.withColumn("own", _log_estimate()).withColumn("total", F.col("own")).withColumn("edge", F.lit(50.0)), "tree-level")
-    levels = [level.withColumn("depth", F.lit(DEPTH))]
+    level = stored(level, "tree-level")
+    levels = [level.withColumn("edge", F.lit(50.0).cast("float")).withColumn("depth", F.lit(DEPTH))]
+    total = _log_estimate()
     for depth in range(DEPTH - 1, -1, -1):
-        level = (level.groupBy(F.expr(f"key & {(1 << (8 * depth + 8)) - 1}L").alias("key"))
-                 .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("below"))
-                 .withColumn("own", _log_estimate()).withColumn("edge", F.col("own") - F.col("below")))
-        level = stored(level.select(
-            "key", "zeros", "ones", "own",
-            F.expr("greatest(own, below) + ln(1 + exp(-abs(edge))) - ln(2)").alias("total"), "edge"), "tree-level")
+        level = stored(
+            level.withColumn("total", total).groupBy(F.expr(f"key & {(1 << (8 * depth + 8)) - 1}L").alias("key"))
+            .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("below"))
+            .select("key", "zeros", "ones", (_log_estimate() - F.col("below")).cast("float").alias("edge")),
+            "tree-level")
+        # Half of the node's own estimate and half of its deeper contexts', which are ``edge`` apart.
+        total = _log_estimate() + F.expr("greatest(0D, -edge) + ln(1 + exp(-abs(edge))) - ln(2)")
         levels.append(level.withColumn("depth", F.lit(depth)))
     nodes = levels[0]
     for level in levels[1:]:
@@ -118,7 +120,7 @@ def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     node = F.expr("struct(tag, CAST((ones + 0.5D) / (zeros + ones + 1D) AS FLOAT) AS one, CAST(1D / (1D + exp(-edge)) AS FLOAT) AS weight)")
     table = (nodes.select("key", "depth", "zeros", "ones", "edge")
-             .mapInArrow(place, "slot long, tag short, zeros long, ones long, edge double")
+             .mapInArrow(place, "slot long, tag short, zeros long, ones long, edge float")
              .groupBy("slot").agg(F.max_by(node, F.struct(F.col("zeros") + F.col("ones"), "tag", "edge")).alias("node"))
              .select(F.col("slot").cast("int"), "node.*").toArrow())
     at = table.column("slot").to_numpy()
