@@ -1,12 +1,10 @@
-"""Ordered, per-key scans that stay parallel when one key holds a large share of rows.
+"""Per-key "latest earlier value" that stays parallel when one key holds a large share of rows.
 
-Several jobs need "the value set by the latest earlier event of the same key": the
-user logged in at a scan station, a slide's print flag, the next print of a block.
-A window partitioned by the key would hand a hot key (a busy station, a block
-printed many times) to a single task. Instead the order axis is cut into ``n``
-ranges at global quantiles of the order column (computed once, then used as
-literals, so every branch of the plan assigns the same chunk). A (key, range) chunk
-holds at most about ``1/n`` of all rows however hot the key is, and:
+Several jobs need the value set by the latest earlier event of the same key: the user logged in at
+a scan station, or the next print of a block. A window partitioned by the key would hand a hot key
+(a busy station) to a single task. Instead the order axis, which is made of whole numbers that are
+unique within a key, is cut into ranges of ``span`` numbers. A (key, range) chunk thus never has more
+than ``span`` rows, however hot the key is and however large the table:
 
 1. each chunk is reduced to its last set value (a grouped ``max_by``),
 2. a small window over those per-chunk summaries gives each chunk the value carried
@@ -14,7 +12,7 @@ holds at most about ``1/n`` of all rows however hot the key is, and:
 3. a window inside each (key, chunk) finds the latest value within the chunk, falling
    back to the carried-in value.
 
-Only step 2 is keyed by the bare key, and it sees at most one row per chunk.
+Only step 2 is keyed by the bare key, and it sees one row per chunk.
 """
 
 from __future__ import annotations
@@ -22,23 +20,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+CHUNK_SPAN = 1 << 20
+
 
 def carry_last(df: DataFrame, keys: list[str], order: Column, value: Column, is_set: Column, out: str,
-               inclusive: bool = True, chunks: int | None = None) -> DataFrame:
+               inclusive: bool = True, span: int = CHUNK_SPAN) -> DataFrame:
     """Add ``out``: the ``value`` of the latest row (by ``order``) of the same ``keys``
     where ``is_set`` holds, at or before the current row (strictly before when
-    ``inclusive`` is false). NULL when there is none. ``order`` must be numeric and
+    ``inclusive`` is false). NULL when there is none. ``order`` must be a whole number,
     unique within a key; key columns must not be NULL.
 
     A set row may carry a NULL value (a logout clearing a user); ``out`` is then NULL
     although a value was set, which is what callers want.
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    marked = df.withColumn("_o", order).withColumn(
-        "_v", F.when(is_set, F.struct(value.alias("v")))
+    chunked = (
+        df.withColumn("_o", order)
+        .withColumn("_v", F.when(is_set, F.struct(value.alias("v"))))
+        .withColumn("_chunk", F.expr(f"(_o - pmod(_o, {span}L)) DIV {span}L"))
     )
-    chunked = marked.withColumn("_chunk", chunk_of(F.col("_o"), order_bounds(marked, "_o", n)))
     summary = chunked.groupBy(*keys, "_chunk").agg(
         F.max_by(F.col("_v"), F.when(F.col("_v").isNotNull(), F.col("_o"))).alias("_last")
     )
@@ -52,27 +51,3 @@ def carry_last(df: DataFrame, keys: list[str], order: Column, value: Column, is_
         .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")).getField("v"))
         .drop("_o", "_v", "_chunk", "_in", "_carry")
     )
-
-
-def order_bounds(df: DataFrame, col: str, n: int) -> list[float]:
-    """``n - 1`` cut points splitting the values of numeric ``col`` into ``n`` similar ranges."""
-    if n <= 1:
-        return []
-    probs = [i / n for i in range(1, n)]
-    return sorted(set(df.approxQuantile(col, probs, 1.0 / (4 * n))))
-
-
-def chunk_of(col: Column, bounds: list[float]) -> Column:
-    """Index of the range ``col`` falls in: the number of cut points below it."""
-    if not bounds:
-        return F.lit(0)
-    cuts = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(cuts, lambda b: b < col.cast("double")))
-
-
-def has_carry(df: DataFrame, keys: list[str], order: Column, is_set: Column, out: str,
-              inclusive: bool = True, chunks: int | None = None) -> DataFrame:
-    """Add boolean ``out``: whether any row of the same keys at or before this one is set."""
-    return carry_last(df, keys, order, F.lit(True), is_set, out, inclusive, chunks).withColumn(
-        out, F.coalesce(F.col(out), F.lit(False))
-    )
