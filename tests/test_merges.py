@@ -105,3 +105,29 @@ def test_blocks_never_engraved_leave_known_ones_alone(spark, table):
     details = matching.source_block_details(lis, lis)
     got = matching.unengraved_blocks(blocks, details, NOON)
     assert picked(got, "block_id", "block_inst", "times_engraved", "embedded") == {"HBLKS26-1_A_2": (2, 0, False)}
+
+
+def test_prints_mark_blocks_cut(table):
+    at = lambda hour: dt.datetime(2026, 3, 9, hour)
+    blocks = table("tracked_blocks", dict(block_id="b1", status="Embedded"), dict(block_id="b2", slides_printed=3, first_printed_at=at(7)),
+                   dict(block_id="b3", status="Embedded"))
+    slides = table("tracked_slides", dict(slide_id="s1", block_id="b1", to_print=True), dict(slide_id="s2", block_id="b1", to_print=True))
+    events = table("bench_events", *(dict(seq=n, kind="print", station="x", block_id=b, event_at=at(h))
+                                     for n, b, h in [(1, "b1", 8), (1, "b1", 8), (2, "b1", 9), (3, "b2", 10)]))
+    counts = bench.print_slide_counts(events, bench.printed_pairs(slides, events))
+    got = bench.mark_blocks_cut(blocks, events, counts)
+    assert picked(got, "block_id", "status", "slides_printed", "first_printed_at", "last_printed_at") == {
+        "b1": ("Cut", 2, at(8), at(9)), "b2": ("Cut", 3, at(7), at(10)), "b3": ("Embedded", None, None, None)}
+
+
+def test_labels_show_colour_and_initials_only_together(spark, table):
+    slides = table("tracked_slides", *(
+        dict(slide_id=s, block_id=b, ordered_by=who, department_id=d, ordered_at=NOON)
+        for s, b, who, d in [("s1", "b1", "p1", "d1"), ("s2", "b1", "p1", "d9"), ("s3", "b9", "p1", "d1"), ("s4", "b1", None, "d1")]))
+    blocks = table("tracked_blocks", dict(block_id="b1", hopper_id=2))
+    codes = table("lab_codes", dict(code_set="hopper", code="2", name="Green", num_value=2), dict(code_set="department", code="d1", name="Skin"))
+    staff = table("lab_staff", dict(person_id="p1", role="pathologist", initials="AB"))
+    pairs = spark.createDataFrame([(1, s) for s in ("s1", "s2", "s3", "s4")], "seq long, slide_id string")
+    got = bench.label_rows(slides, pairs, blocks, codes, staff)
+    assert picked(got, "slide_id", "colour", "initials", "ordered_date") == {
+        "s1": ("Green", "AB", NOON.date()), **{s: (None, None, NOON.date()) for s in ("s2", "s3", "s4")}}
