@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANK = 50_000
+BLANKS = re.compile(rf"\s{{{LONG_BLANK}}}")
 
 
 @lru_cache(maxsize=2)
@@ -32,11 +36,32 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _load_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """A function from a text to its ids in the ``tokenizers`` JSON file ``path``.
+
+    ``tiktoken`` is several times faster than ``tokenizers``, but its split runs out of stack in
+    about a million blanks in a row. Texts with long runs of them go to ``tokenizers``.
+    """
+    encoding = load_encoding(path)
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_BLANK and BLANKS.search(text):
+            return _load_tokenizer(path).encode(text, add_special_tokens=False).ids
+        return encoding.encode_ordinary(text)
+
+    return encode
+
+
 def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``n_tokens`` of every text in ``docs``; a null text has none. Other columns are ignored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(tokenizer).encode_ordinary
+        encode = load_encoder(tokenizer)
         for batch in batches:
             lengths = [len(encode(t.as_py() or "")) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], names=["n_tokens"])

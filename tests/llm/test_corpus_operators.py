@@ -7,12 +7,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from labflow.llm import (
     context_tree, decontamination, language, line_dedup, neighbours, packing, simhash, substring_dedup, token_counts, toxicity,
 )
 from labflow.llm.queries import byte_level_vocabulary
-from labflow.llm.tokens import load_encoding
+from labflow.llm.tokens import load_encoder, load_encoding
 
 DOCS = "doc_id long, text string, lang string, first string, length int"
 
@@ -69,6 +70,13 @@ def test_packing_round_trip(spark, texts):
     assert packing.pack_pieces(pieces.limit(0), capacity=64).count() == 0
 
 
+def test_long_runs_of_blanks_are_encoded():
+    tokenizer = Tokenizer.from_file(byte_level_vocabulary())
+    for blank in (" ", "\n"):
+        text = "before" + blank * 1_100_000 + "after"
+        assert load_encoder(byte_level_vocabulary())(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequence_plan_places_every_document_once():
     rng = random.Random(1)
     counts = Counter(min(100, int(rng.expovariate(1 / 30)) + 1) for _ in range(5000))
