@@ -77,6 +77,13 @@ def test_long_runs_of_blanks_are_encoded():
         assert load_encoder(byte_level_vocabulary())(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_in_texts_keep_their_ids():
+    tokenizer, encode = Tokenizer.from_file(byte_level_vocabulary()), load_encoder(byte_level_vocabulary())
+    for text in ("one <|endoftext|> two", "a  <|endoftext|>\n\n<|endoftext|>b", "<|endoftext|", "<|endoftext|>"):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode("<|endoftext|>") == [50256]
+
+
 def test_sequence_plan_places_every_document_once():
     rng = random.Random(1)
     counts = Counter(min(100, int(rng.expovariate(1 / 30)) + 1) for _ in range(5000))
