@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labflow.llm.storage import stored
-from labflow.llm.wordhash import Slice, mix, slices
+from labflow.llm.wordhash import Slice, slices
 
-DEPTH = 4
-SLOT_BITS = 22
+DEPTH = 5
 GROUP_BYTES = 16 << 20
+GROUP_GRAMS = 1 << 18
 GRAM_BYTES = 1 << 20
 TREE_SHARE = 0.8
 LN10 = np.log(10)
@@ -56,107 +56,122 @@ def byte_grams(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return token, grams
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch.column("text"), lower=True, slice_bytes=GRAM_BYTES):
-            which, grams = pd.factorize(byte_grams(part)[1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams.view(np.int64)), pa.array(np.bincount(which))], names=["gram", "n"])
-
-
-def _log_gamma(x: str) -> str:
+def _counts(group: pa.Table) -> pa.Table:
+    """The distinct words and grams of a group of documents, with their number in training documents."""
+    learn = group.column("learn").to_numpy()
+    found = {False: [], True: []}
+    for part in slices(group.column("text"), lower=True, slice_bytes=GRAM_BYTES):
+        learned, doc = learn[part.rows], part.documents()
+        token, grams = byte_grams(part)
+        owner = np.append(doc, np.arange(len(part.first) - 1))[token]
+        for is_gram, keys, docs in ((False, part.hashes(), doc), (True, grams, owner)):
+            which, distinct = pd.factorize(keys)
+            found[is_gram].append(pd.DataFrame({"key": distinct.view(np.int64), "own": np.bincount(which, learned[docs], minlength=len(distinct))}))
+    tables = [pd.concat(rows).groupby("key", sort=False, as_index=False).sum().assign(gram=is_gram) for is_gram, rows in found.items()]
+    rows = pd.concat(tables)
+    return pa.table({"part": np.full(len(rows), group.column("part")[0].as_py(), dtype=np.int32), "gram": rows["gram"].to_numpy(),
+                     "key": rows["key"].to_numpy(), "own": rows["own"].to_numpy().astype(np.int64)})
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, after three steps up so that it also holds for one half."""
-    y = f"({x} + 3D)"
-    return (f"(({y} - 0.5D) * ln({y}) - {y} + 0.5D * ln(2D * pi()) + 1D / (12D * {y}) - 1D / (360D * pow({y}, 3D))"
-            f" - ln({x} * ({x} + 1D) * ({x} + 2D)))")
+    y = x + 3
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(x * (x + 1) * (x + 2))
 
 
-def _log_estimate() -> Column:
-    """Log probability that the Krichevsky-Trofimov rule gives to ``zeros`` and ``ones``."""
-    parts = [_log_gamma(x) for x in ("(zeros + 0.5D)", "(ones + 0.5D)", "(zeros + ones + 1D)")]
-    return F.expr(f"{parts[0]} + {parts[1]} - {parts[2]} - ln(pi())")
+class _Nodes:
+    """Nodes of one depth: the counts after their context, and how they mix with deeper contexts.
 
+    ``below`` is the log probability that the deeper contexts give to the same decisions, None at full depth.
+    """
 
-def _slots(keys: np.ndarray, depth: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where a node of the context tree stands in the model's tables, and the tag it has there."""
-    code = mix(keys * np.uint64(8) + np.asarray(depth, dtype=np.uint64))
-    return (code >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (code & np.uint64(0x7FFF)).astype(np.int16)
+    def __init__(self, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None):
+        self.seen = zeros + ones > 0
+        self.one = (ones + 0.5) / (zeros + ones + 1)
+        own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+        self.total = np.where(self.seen, own if below is None else np.logaddexp(own, below) - np.log(2), 0.0)
+        self.weight = np.ones(len(own)) if below is None else np.exp(own - np.logaddexp(own, below))
 
+    def mix(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """The chance of a one at each ``node``, given that after deeper contexts (NaN: never seen)."""
+        own, weight = self.one[node], self.weight[node]
+        mixed = np.where(np.isnan(chance), own, weight * own + (1 - weight) * chance)
+        return np.where(self.seen[node], mixed, chance)
 
-def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every slot, its node's tag (-1: none), the chance of a one and the weight against deeper contexts.
 
-    All texts of ``docs`` count. Nodes are hashed into ``2 ** SLOT_BITS`` slots, so the model has a
-    fixed size. Of nodes that share a slot, the most frequent stays; for the others the next
-    shorter context speaks, whose counts include theirs.
+def _deep_nodes(grams: np.ndarray, n: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bit ``k`` of each gram's lowest byte after contexts of ``DEPTH`` to two bytes, whose grams are all here.
+
+    Returns the chance of a one for each gram, and for each node of depth two one of its grams and its log probability.
     """
-    grams = stored(docs.select("text").mapInArrow(_gram_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "byte-grams")
-    steps = ", ".join(f"struct((gram & -256L) | {1 << k}L | shiftright(gram & 255L, {8 - k}) AS key, shiftright(gram, {7 - k}) & 1L AS bit)" for k in range(8))
-    level = grams.select(F.explode(F.expr(f"array({steps})")).alias("s"), "n").groupBy("s.key").agg(
-        F.sum(F.expr("IF(s.bit = 0, n, 0)")).alias("zeros"), F.sum(F.expr("IF(s.bit = 1, n, 0)")).alias("ones"))
-    level = stored(level, "tree-level")
-    levels = [level.withColumn("edge", F.lit(50.0).cast("float")).withColumn("depth", F.lit(DEPTH))]
-    total = _log_estimate()
-    for depth in range(DEPTH - 1, -1, -1):
-        level = stored(
-            level.withColumn("total", total).groupBy(F.expr(f"key & {(1 << (8 * depth + 8)) - 1}L").alias("key"))
-            .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("below"))
-            .select("key", "zeros", "ones", (_log_estimate() - F.col("below")).cast("float").alias("edge")),
-            "tree-level")
-        # Half of the node's own estimate and half of its deeper contexts', which are ``edge`` apart.
-        total = _log_estimate() + F.expr("greatest(0D, -edge) + ln(1 + exp(-abs(edge))) - ln(2)")
-        levels.append(level.withColumn("depth", F.lit(depth)))
-    nodes = levels[0]
-    for level in levels[1:]:
-        nodes = nodes.union(level)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.ascontiguousarray(batch.column("key").to_numpy()).view(np.uint64)
-            slot, tag = _slots(keys, batch.column("depth").to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slot), pa.array(tag), *(batch.column(c) for c in ("zeros", "ones", "edge"))],
-                names=["slot", "tag", "zeros", "ones", "edge"])
-
-    node = F.expr("struct(tag, CAST((ones + 0.5D) / (zeros + ones + 1D) AS FLOAT) AS one, CAST(1D / (1D + exp(-edge)) AS FLOAT) AS weight)")
-    table = (nodes.select("key", "depth", "zeros", "ones", "edge")
-             .mapInArrow(place, "slot long, tag short, zeros long, ones long, edge float")
-             .groupBy("slot").agg(F.max_by(node, F.struct(F.col("zeros") + F.col("ones"), "tag", "edge")).alias("node"))
-             .select(F.col("slot").cast("int"), "node.*").toArrow())
-    at = table.column("slot").to_numpy()
-    tags = np.full(1 << SLOT_BITS, -1, dtype=np.int16)
-    one, weight = (np.zeros(1 << SLOT_BITS, dtype=np.float32) for _ in range(2))
-    tags[at], one[at], weight[at] = (table.column(c).to_numpy() for c in ("tag", "one", "weight"))
-    return tags, one, weight
-
-
-def log10_probabilities(grams: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-    """The model's log10 probability of each gram's lowest byte after its other bytes."""
-    tags, one, weight = model
-    total = np.zeros(len(grams))
-    byte = grams & np.uint64(255)
+    bit = (grams >> np.uint64(7 - k)) & np.uint64(1)
+    chance, nodes, deeper = np.full(len(grams), np.nan), None, None
+    for depth in range(DEPTH, 1, -1):
+        node, keys = pd.factorize((grams & np.uint64((1 << (8 * depth + 8)) - 1)) >> np.uint64(8 - k))
+        ones, both = np.bincount(node, n * bit, minlength=len(keys)), np.bincount(node, n, minlength=len(keys))
+        below = None
+        if nodes is not None:
+            above = np.empty(len(nodes.total), dtype=np.int64)
+            above[deeper] = node
+            below = np.bincount(above, nodes.total, minlength=len(keys))
+        nodes, deeper = _Nodes(both - ones, ones, below), node
+        chance = nodes.mix(node, chance)
+    example = np.empty(len(nodes.total), dtype=np.int64)
+    example[deeper] = np.arange(len(grams))
+    return chance, example, nodes.total
+
+
+def _short_node(grams: np.ndarray, k: int) -> np.ndarray:
+    """The number, below 2 ** 16, of a node after one byte; its lowest byte is that of the node after none."""
+    prefix = np.uint64(1 << k) | ((grams & np.uint64(255)) >> np.uint64(8 - k))
+    return ((grams & np.uint64(0xFF00)) | prefix).astype(np.int64)
+
+
+def _short_counts(group: pa.Table) -> pa.Table:
+    grams, n = group.column("key").to_numpy().view(np.uint64), group.column("n").to_numpy().astype(float)
+    zeros, ones, below = (np.zeros(1 << 16) for _ in range(3))
     for k in range(8):
-        prefix = np.uint64(1 << k) | (byte >> np.uint64(8 - k))
-        chance = np.full(len(grams), np.nan)
-        for depth in range(DEPTH, -1, -1):
-            context = grams & np.uint64((1 << (8 * depth + 8)) - 256)
-            slot, tag = _slots(context | prefix, depth)
-            own, share = one[slot], weight[slot]
-            mixed = np.where(np.isnan(chance), own, share * own + (1 - share) * chance)
-            chance = np.where(tags[slot] == tag, mixed, chance)
-        chance = np.nan_to_num(chance, nan=0.5)
-        total += np.log10(np.where((byte >> np.uint64(7 - k)) & np.uint64(1) == 1, chance, 1 - chance))
-    return total
-
-
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each group of documents, with their number in training documents."""
-    for batch in batches:
-        groups, learn = batch.column("part").to_numpy(), batch.column("learn").to_numpy(zero_copy_only=False)
-        for part in slices(batch.column("text"), lower=True, slice_bytes=GROUP_BYTES):
-            doc = part.documents()
-            pairs = pd.DataFrame({"part": groups[part.rows][doc], "word": part.hashes().view(np.int64), "own": learn[part.rows][doc].astype(np.int32)})
-            yield pa.RecordBatch.from_pandas(pairs.groupby(["part", "word"], sort=False, as_index=False).sum(), preserve_index=False)
+        node, bit = _short_node(grams, k), (grams >> np.uint64(7 - k)) & np.uint64(1)
+        ones += np.bincount(node, n * bit, minlength=1 << 16)
+        zeros += np.bincount(node, n * (1 - bit.astype(float)), minlength=1 << 16)
+        _, example, total = _deep_nodes(grams, n, k)
+        below += np.bincount(node[example], total, minlength=1 << 16)
+    node = np.flatnonzero(zeros + ones)
+    return pa.table({"node": node, "zeros": zeros[node], "ones": ones[node], "below": below[node]})
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """``key`` and ``score``: the log10 probability of each gram's lowest byte after its other bytes.
+
+    ``grams`` has distinct values of ``key``, and ``n``, how often training texts have each; 0 for those only to
+    be scored. Every context of the training texts counts.
+
+    Grams are grouped by the two bytes before the lowest, so a group has all it needs of contexts
+    from there on. Shorter contexts have fewer than 2 ** 17 nodes, which all tasks get.
+    """
+    groups = grams.count() // GROUP_GRAMS + 1
+    dealt = grams.withColumn("deal", F.expr(f"pmod(xxhash64(key & {0xFFFF00}L), {groups}L)")).groupBy("deal")
+    sums = (dealt.applyInArrow(_short_counts, "node long, zeros double, ones double, below double")
+            .groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow())
+    zeros, ones, below = (np.zeros(1 << 16) for _ in range(3))
+    for name, values in (("zeros", zeros), ("ones", ones), ("below", below)):
+        values[sums.column("node").to_numpy()] = sums.column(name).to_numpy()
+    one_byte = _Nodes(zeros, ones, below)
+    no_byte = _Nodes(*(x.reshape(256, 256).sum(axis=0) for x in (zeros, ones, one_byte.total)))
+    shared = grams.sparkSession.sparkContext.broadcast((one_byte, no_byte))
+
+    def run(group: pa.Table) -> pa.Table:
+        one_byte, no_byte = shared.value
+        grams, n = group.column("key").to_numpy().view(np.uint64), group.column("n").to_numpy().astype(float)
+        score = np.zeros(len(grams))
+        for k in range(8):
+            node = _short_node(grams, k)
+            chance = no_byte.mix(node & 255, one_byte.mix(node, _deep_nodes(grams, n, k)[0]))
+            chance = np.nan_to_num(chance, nan=0.5)
+            score += np.log10(np.where((grams >> np.uint64(7 - k)) & np.uint64(1) == 1, chance, 1 - chance))
+        return pa.table({"key": group.column("key"), "score": score})
+
+    return dealt.applyInArrow(run, "key long, score double")
 
 
 def score(docs: DataFrame, learn: Column) -> DataFrame:
@@ -168,8 +183,8 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that training texts have), ``train_tokens``,
     ``base_score`` (log10 probability by word frequency, add-one smoothed) and ``score`` (by the model).
 
-    Word counts are too many to send to every task. Documents are grouped by ranges of ids,
-    about ``GROUP_BYTES`` of text each, and a group gets the counts of its own words.
+    Word counts and contexts are too many to send to every task. Documents are grouped by ranges of ids,
+    about ``GROUP_BYTES`` of text each, and a group gets what its own words and bytes need.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -178,24 +193,30 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     low = size["low"] or 0
     width = ((size["high"] or 0) - low) // ((size["bytes"] or 0) // GROUP_BYTES + 1) + 1
     texts = texts.withColumn("part", F.expr(f"CAST((doc_id - {low}L) DIV {width}L AS INT)"))
-    model = docs.sparkSession.sparkContext.broadcast(train(texts.where("learn")))
+    counts = stored(texts.groupBy("part").applyInArrow(_counts, "part int, gram boolean, key long, own long"), "text-counts")
 
-    # A word has at most a few rows for each group of documents, so even a frequent one fits a window.
-    same = Window.partitionBy("word")
+    # A word has one row for each group of documents, so even a frequent one fits a window.
+    same = Window.partitionBy("key")
     words = stored(
-        texts.mapInArrow(_word_rows, "part int, word long, own int")
-        .select("part", "word", "own", F.sum("own").over(same).alias("total"),
+        counts.where("NOT gram")
+        .select("part", "key", "own", F.sum("own").over(same).alias("total"),
                 (F.row_number().over(same.orderBy("part")) == 1).alias("first")),
         "word-counts")
     seen = words.agg(F.sum("own").alias("tokens"), F.count_if(F.col("first") & (F.col("total") > 0)).alias("words")).first()
     ends = size["ends"]
     tokens, distinct = (seen["tokens"] or 0) + ends, seen["words"] + (ends > 0)
     # A group counts its own words itself; the others' share is sent where there is one.
-    elsewhere = words.where("total != own").select("part", "word", "total")
+    elsewhere = words.where("total != own").select("part", F.lit(False).alias("gram"), "key", F.col("total").cast("double").alias("value"))
+    grams = counts.where("gram")
+    scored = stored(gram_scores(stored(grams.groupBy("key").agg(F.sum("own").alias("n")), "byte-grams")), "gram-scores")
+    needed = elsewhere.union(grams.join(scored, "key").select("part", "gram", "key", F.col("score").alias("value")))
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, learned = left.column("doc_id").to_numpy(), left.column("learn").to_numpy()
-        counts = right.select(["word", "total"]).to_pandas().drop_duplicates("word").set_index("word")["total"]
+        is_gram, keys, values = (right.column(c).to_numpy() for c in ("gram", "key", "value"))
+        counts = pd.Series(values[~is_gram], keys[~is_gram])
+        order = np.argsort(keys[is_gram])
+        known_grams, gram_values = keys[is_gram][order], values[is_gram][order]
         parts = list(slices(left.column("text"), lower=True, slice_bytes=GRAM_BYTES))
         doc = np.concatenate([p.documents() + p.rows.start for p in parts])
         which, distinct_words = pd.factorize(np.concatenate([p.hashes() for p in parts]).view(np.int64))
@@ -210,7 +231,7 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
             owner, grams = byte_grams(p)
             code, grams = pd.factorize(grams)
             words, docs = len(p.starts), len(p.first) - 1
-            tree = np.bincount(owner, log10_probabilities(grams, model.value)[code], minlength=words + docs)
+            tree = np.bincount(owner, gram_values[np.searchsorted(known_grams, grams.view(np.int64))][code], minlength=words + docs)
             # Frequency says nothing of words that training texts lack: the tree alone spells them.
             known = np.append(np.where(total[at : at + words] > 0, frequency[at : at + words], -np.inf), np.full(docs, end))
             mixed = np.logaddexp(tree * LN10 + np.log(TREE_SHARE), known * LN10 + np.log(1 - TREE_SHARE)) / LN10
@@ -221,5 +242,5 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
             "train_tokens": np.full(len(ids), tokens), "base_score": np.bincount(doc, frequency, minlength=len(ids)) + end, "score": np.concatenate(scores)})
 
     kinds = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts.groupBy("part").cogroup(elsewhere.groupBy("part")).applyInArrow(run, kinds)
+    return texts.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(run, kinds)
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from math import lgamma, log, pi
 
 import numpy as np
 import pytest
@@ -188,11 +189,50 @@ def test_text_likelihoods(spark, texts):
     assert len(rows) == len(texts)
 
 
+def byte_grams(texts):
+    """Every byte of the texts as scored with the bytes before it, and how often it occurs."""
+    n = context_tree.DEPTH
+    data = [bytes(n) + b"".join(w.lower() + b" " for w in split(t)) + b"\n" for t in texts]
+    return Counter(int.from_bytes(d[i : i + n + 1], "big") for d in data for i in range(len(d) - n))
+
+
 def test_byte_decisions_are_probabilities(spark, texts):
-    model = context_tree.train(table(spark, texts).select("text"))
-    after = np.uint64(int.from_bytes(b"same", "big") << 8)
-    total = (10 ** context_tree.log10_probabilities(np.arange(256, dtype=np.uint64) | after, model)).sum()
-    assert abs(total - 1) < 1e-4
+    after = int.from_bytes(b"same", "big") << 8
+    counts = byte_grams(texts.values())
+    grams = spark.createDataFrame([(g, counts[g]) for g in {*counts, *range(after, after + 256)}], "key long, n long")
+    rows = context_tree.gram_scores(grams).where(f"key BETWEEN {after} AND {after + 255}").collect()
+    assert len(rows) == 256 and abs(sum(10**r.score for r in rows) - 1) < 1e-4
+
+
+def test_every_context_counts(spark, texts, monkeypatch):
+    monkeypatch.setattr(context_tree, "GROUP_GRAMS", 2000)
+    rng, top = random.Random(5), context_tree.DEPTH
+    counts = byte_grams(texts.values()) + Counter(rng.getrandbits(8 * top + 8) for _ in range(6000))
+    code = lambda gram, depth, k: (gram & ((1 << (8 * depth + 8)) - 1)) >> (8 - k)
+    nodes = {}
+    for gram, n in counts.items():
+        for k in range(8):
+            for depth in range(top + 1):
+                nodes.setdefault((depth, k, code(gram, depth, k)), [0, 0])[gram >> (7 - k) & 1] += n
+    below, share = Counter(), {}
+    for (depth, k, c), (zeros, ones) in sorted(nodes.items(), reverse=True):
+        own = lgamma(zeros + 0.5) + lgamma(ones + 0.5) - lgamma(zeros + ones + 1) - log(pi)
+        deeper = below[depth, k, c] if depth < top else -np.inf
+        total = np.logaddexp(own, deeper)
+        share[depth, k, c] = np.exp(own - total)
+        if depth:
+            below[depth - 1, k, c & ((1 << (8 * depth - 8 + k)) - 1)] += total - (log(2) if depth < top else 0)
+    found = context_tree.gram_scores(spark.createDataFrame(list(counts.items()), "key long, n long")).collect()
+    assert len(found) == len(counts)
+    for r in found:
+        score = 0
+        for k in range(8):
+            chance = 0
+            for depth in range(top, -1, -1):
+                node = depth, k, code(r.key, depth, k)
+                chance = share[node] * (nodes[node][1] + 0.5) / (sum(nodes[node]) + 1) + (1 - share[node]) * chance
+            score += np.log10(chance if r.key >> (7 - k) & 1 else 1 - chance)
+        assert abs(r.score - score) < 1e-3
 
 
 def test_nearest_neighbours(spark):
