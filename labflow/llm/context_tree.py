@@ -174,6 +174,11 @@ def gram_scores(grams: DataFrame) -> DataFrame:
     return dealt.applyInArrow(run, "key long, score double")
 
 
+def in_groups(texts: DataFrame, groups: int) -> DataFrame:
+    """``texts`` with ``part``, one of ``groups`` numbers. Groups are of like size however the ids are spread."""
+    return texts.withColumn("part", F.expr(f"CAST(pmod(xxhash64(doc_id), {groups}L) AS INT)"))
+
+
 def score(docs: DataFrame, learn: Column) -> DataFrame:
     """Score every whole text with models learned from the rows where ``learn`` is true.
 
@@ -183,16 +188,13 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that training texts have), ``train_tokens``,
     ``base_score`` (log10 probability by word frequency, add-one smoothed) and ``score`` (by the model).
 
-    Word counts and contexts are too many to send to every task. Documents are grouped by ranges of ids,
-    about ``GROUP_BYTES`` of text each, and a group gets what its own words and bytes need.
+    Word counts and contexts are too many to send to every task. Documents are dealt by hash into
+    groups of about ``GROUP_BYTES`` of text, and a group gets what its own words and bytes need.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    size = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                     F.count_if("learn").alias("ends")).first()
-    low = size["low"] or 0
-    width = ((size["high"] or 0) - low) // ((size["bytes"] or 0) // GROUP_BYTES + 1) + 1
-    texts = texts.withColumn("part", F.expr(f"CAST((doc_id - {low}L) DIV {width}L AS INT)"))
+    size = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count_if("learn").alias("ends")).first()
+    texts = in_groups(texts, (size["bytes"] or 0) // GROUP_BYTES + 1)
     counts = stored(texts.groupBy("part").applyInArrow(_counts, "part int, gram boolean, key long, own long"), "text-counts")
 
     # A word has one row for each group of documents, so even a frequent one fits a window.

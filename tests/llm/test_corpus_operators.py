@@ -189,6 +189,12 @@ def test_text_likelihoods(spark, texts):
     assert len(rows) == len(texts)
 
 
+def test_groups_are_even_when_ids_cluster(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id").union(spark.createDataFrame([(2**60,)], "doc_id long"))
+    sizes = [r["count"] for r in context_tree.in_groups(docs, 8).groupBy("part").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 400
+
+
 def byte_grams(texts):
     """Every byte of the texts as scored with the bytes before it, and how often it occurs."""
     n = context_tree.DEPTH
