@@ -3,7 +3,8 @@
 Spaced seeds find them: fixed masks pick some of ``SPAN`` consecutive words and ignore the
 others, so a replaced word under an ignored place leaves the hash as it is. Where a document
 and a benchmark item share a hash, the ``WINDOW`` words around it are compared one by one. The
-masks meet every pair of windows that differ in up to two words.
+masks meet every pair of windows that differ in up to two words, and items of ``SPAN`` words, which
+have a single place for a seed, with any one word replaced.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 SPAN = 8
 WINDOW = 12
 MATCHES = 10
-MASKS = ((0, 4, 5, 6, 7), (0, 1, 3, 4, 7))
+MASKS = ((0, 4, 5, 6, 7), (0, 1, 3, 4, 7), (1, 2, 3, 5, 6))
 SEEDS_PER_BLOCK = 200_000
 REACH = WINDOW - SPAN
 

@@ -143,6 +143,14 @@ def test_benchmark_overlaps(spark, texts):
     assert decontamination.benchmark_overlaps(table(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_items_of_eight_words_match_with_any_word_replaced(spark):
+    words = "seven wizards box their gloves before every dawn".split()
+    docs = spark.createDataFrame([(i, " ".join([*words[:i], "other", *words[i + 1 :]])) for i in range(8)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    assert {(r.doc_id, r.matches) for r in found} == {(i, 7) for i in range(8)}
+
+
 def test_repeated_lines(spark):
     line = "a line of nine words that comes back later"
     rows = {1: f"{line}\nshort one\n\nshort one", 2: f"new\n{line.replace('nine', 'ten')}\nshort two", 3: f"{line} again", 4: None, 5: "",
