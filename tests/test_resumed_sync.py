@@ -5,6 +5,7 @@ import os
 import pytest
 
 from labflow.plans import resumed, sync
+from labflow.sources.tables import LabTables
 from tests.helpers import duck_rows, spark_rows
 
 
@@ -27,3 +28,23 @@ def test_runs_end_in_the_order_state_of_the_whole_feed(spark, data_root, tmp_pat
     assert sorted(os.listdir(tmp_path / "runs" / "tables")) == finished
     log = spark.read.parquet(f"{out}/sync_runs")
     assert sorted(map(str, log.collect())) == sorted(map(str, sync.sync_run_log(spark, data_dir).select(*log.columns).collect()))
+
+
+def test_polls_of_one_run_are_written_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
+    class Tables:
+        def __init__(self, *folder):
+            self.lis_orders = LabTables(*folder).lis_orders.repartition(8)
+
+    def stop(*args, **options):
+        raise InterruptedError
+
+    monkeypatch.setattr(resumed, "LabTables", Tables)
+    monkeypatch.setattr(resumed, "SyncRun", stop)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "16k")
+    try:
+        with pytest.raises(InterruptedError):
+            resumed.resumed_order_sync(spark, sf001, str(tmp_path), ["2099-01-01 00:00:00"])
+    finally:
+        spark.conf.unset(size)
+    assert len(list(tmp_path.glob("new_polls/*/run_end=*/part-*.parquet"))) > 1
