@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labflow.llm import context_tree, decontamination, language, line_dedup, neighbours, packing, simhash, substring_dedup, token_counts, toxicity
+from labflow.llm import (
+    context_tree, decontamination, fill_in_middle, language, line_dedup, neighbours, packing, simhash, substring_dedup, token_counts, toxicity,
+)
 from labflow.llm.sampling import held_out
 
 
@@ -83,3 +85,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of both directions."""
+    arranged = fill_in_middle.rearrange(_table(spark, data_dir, "documents"))
+    return fill_in_middle.restore(arranged).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256"))
