@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from labflow.functions import audit
 from labflow.functions.barcodes import block_barcode
 from labflow.functions.timefmt import ts_lit
+from labflow.operators.orders import ORDER_KEY, poll_number
 
 DEFAULT_SITE = "HISTO-MAIN"
 BLOCK_KEY = ["specimen_id", "part_inst", "block_inst"]
@@ -33,7 +34,7 @@ EXPANDED_COLS = ["slide_id", "block_id", "order_link", "specimen_id", "part_inst
                  "slide_inst", "slide_count", "stain_id", "stain_label", "site"]
 
 # Slide fields refreshed from a re-expanded order; print and tray state are never touched.
-REFRESHED = ["block_id", "order_link", "block_inst", "slide_count", "stain_id", "stain_label"]
+REFRESHED = ["block_id", "order_link", "block_inst", "slide_count", "stain_id", "stain_label", "sync_id"]
 
 
 def _order_link(accession: Column, part: Column, block: Column, stain_inst: Column) -> Column:
@@ -67,7 +68,7 @@ def _slide_rows(exploded: DataFrame) -> DataFrame:
         *EXPANDED_COLS,
         F.col("b_accession_id").alias("accession_id"), F.col("b_part_label").alias("part_label"),
         F.col("b_block_label").alias("block_label"), "ordered_at", "ordered_by", "department_id",
-        F.col("b_patient").alias("patient"),
+        F.col("b_patient").alias("patient"), poll_number(F.col("last_synced_at")).alias("sync_id"),
     )
 
 
@@ -75,7 +76,7 @@ def expand_slides(orders: DataFrame, blocks: DataFrame, site: str = DEFAULT_SITE
     """Slides of orders whose (specimen, part, block instance) is a tracked block; instance 0 never matches."""
     o = orders.filter(F.col("block_inst") != 0).select(
         "specimen_id", "part_inst", "block_inst", "stain_inst", "slide_count", "stain_id", "stain_label",
-        "ordered_at", "ordered_by", "department_id",
+        "ordered_at", "ordered_by", "department_id", "last_synced_at",
     )
     b = _block_side(blocks)
     matched = o.join(
@@ -119,7 +120,7 @@ def expand_orphan_slides(labelled: DataFrame, orders: DataFrame, blocks: DataFra
     """
     details = orders.select(
         "specimen_id", "part_inst", "stain_inst", "slide_count", "stain_id", "stain_label", "ordered_at",
-        "ordered_by", "department_id",
+        "ordered_by", "department_id", "last_synced_at",
     )
     o = labelled.filter(F.col("block_label").isNotNull()).drop("block_inst").join(
         details, ["specimen_id", "part_inst", "stain_inst"], "inner"
@@ -141,7 +142,8 @@ def upsert_slides(slides: DataFrame, new: DataFrame, origin: str, as_of: dt.date
     in the table are unchanged, so a lower slide count removes nothing. A missing id (its block
     lacks a designator) counts as one id, so that repeated syncs don't pile up such slides.
     """
-    n = new.select([F.col(c).alias(f"n_{c}") for c in new.columns])
+    given = set(new.columns)
+    n = new.select([F.col(c).alias(f"n_{c}") for c in given])
     joined = slides.withColumn("_exists", F.lit(True)).join(
         n.withColumn("_new", F.lit(True)), F.col("slide_id").eqNullSafe(F.col("n_slide_id")), "full_outer"
     )
@@ -149,12 +151,11 @@ def upsert_slides(slides: DataFrame, new: DataFrame, origin: str, as_of: dt.date
     has_new = F.col("_new").isNotNull()
     stamp = audit.stamp(ts_lit(as_of))
     out = []
-    for c in slides.columns:
-        typ = slides.schema[c].dataType
-        nc = f"n_{c}"
+    for field in slides.schema:
+        c, nc = field.name, f"n_{field.name}"
         if c == "slide_id":
             out.append(F.coalesce(F.col("slide_id"), F.col("n_slide_id")).alias(c))
-        elif c in REFRESHED:
+        elif c in REFRESHED and c in given:
             out.append(F.when(has_new, F.col(nc)).otherwise(F.col(c)).alias(c))
         elif c == "times_updated":
             out.append(
@@ -173,10 +174,10 @@ def upsert_slides(slides: DataFrame, new: DataFrame, origin: str, as_of: dt.date
             out.append(F.when(exists, F.col(c)).otherwise(F.lit(0)).alias(c))
         elif c == "synced_at":
             out.append(F.when(has_new, ts_lit(as_of)).otherwise(F.col(c)).alias(c))
-        elif nc in n.columns:
+        elif c in given:
             out.append(F.when(exists, F.col(c)).otherwise(F.col(nc)).alias(c))
         else:
-            out.append(F.when(exists, F.col(c)).otherwise(F.lit(None).cast(typ)).alias(c))
+            out.append(F.when(exists, F.col(c)).otherwise(F.lit(None).cast(field.dataType)).alias(c))
     return joined.select(*out)
 
 
@@ -217,6 +218,16 @@ def link_orders_by_label(orders: DataFrame, slides: DataFrame, blocks: DataFrame
     )
 
 
+def link_orders_to_own_slides(orders: DataFrame, slides: DataFrame) -> DataFrame:
+    """Orders that are still unlinked take the smallest link of the slides made for them, whatever their block is now."""
+    links = slides.filter(F.col("order_link").isNotNull()).groupBy(*ORDER_KEY).agg(F.min("order_link").alias("_link"))
+    return (
+        orders.join(links, ORDER_KEY, "left")
+        .withColumn("order_link", F.coalesce(F.col("order_link"), F.col("_link")))
+        .drop("_link")
+    )
+
+
 def attach_block_labels(orders: DataFrame, labelled: DataFrame) -> DataFrame:
     """Store resolved LIS designators on their orders; other orders keep theirs."""
     labels = labelled.filter(F.col("block_label").isNotNull()).select(
@@ -231,7 +242,7 @@ def attach_block_labels(orders: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def cascade_order_status(slides: DataFrame, orders: DataFrame, codes: DataFrame, staff: DataFrame,
                          as_of: dt.datetime | str) -> DataFrame:
-    """Slides of synced orders take the order's status name, print flag and print increment.
+    """Slides of synced orders take the order's status name, print flag, print increment and latest poll.
 
     Orders whose status or status author is unknown are skipped. Printed and
     cancelled slides are overwritten as well.
@@ -244,7 +255,7 @@ def cascade_order_status(slides: DataFrame, orders: DataFrame, codes: DataFrame,
     touched = (
         orders.join(statuses, "status_id", "inner")
         .join(people, "status_by", "inner")
-        .select(*SLIDE_ORDER_KEY, "_name", "_flag", "_inc")
+        .select(*SLIDE_ORDER_KEY, "_name", "_flag", "_inc", poll_number(F.col("last_synced_at")).alias("_poll"))
         .dropDuplicates(SLIDE_ORDER_KEY)
     )
     s = slides.join(touched, SLIDE_ORDER_KEY, "left")
@@ -252,6 +263,7 @@ def cascade_order_status(slides: DataFrame, orders: DataFrame, codes: DataFrame,
     note = audit.entry(audit.stamp(ts_lit(as_of)), " status ", F.col("_name"), " from the LIS.")
     return (
         s.withColumn("status", F.when(hit, F.col("_name")).otherwise(F.col("status")))
+        .withColumn("sync_id", F.coalesce("_poll", "sync_id"))
         .withColumn("to_print", F.when(hit, F.col("_flag")).otherwise(F.col("to_print")))
         .withColumn("times_printed",
                     F.when(hit, F.coalesce(F.col("times_printed"), F.lit(0)) + F.coalesce(F.col("_inc"), F.lit(0)))
@@ -304,10 +316,10 @@ def unengraved_blocks(blocks: DataFrame, details: DataFrame, as_of: dt.datetime
         .join(blocks.select("block_id"), "block_id", "left_anti")
     )
     note = audit.entry(audit.stamp(ts_lit(as_of)), " added from the LIS without engraving.")
-    cols = []
-    for c in blocks.columns:
-        typ = blocks.schema[c].dataType
-        if c in fresh.columns:
+    cols, given = [], set(fresh.columns)
+    for field in blocks.schema:
+        c, typ = field.name, field.dataType
+        if c in given:
             cols.append(F.col(c).cast(typ).alias(c))
         elif c == "times_engraved":
             cols.append(F.lit(0).alias(c))

@@ -106,28 +106,18 @@ def order_state(feed: DataFrame, cursor: dt.datetime | str) -> DataFrame:
     )
 
 
-def continue_orders(stored: DataFrame, changed: DataFrame, slides: DataFrame) -> DataFrame:
-    """Order state of the orders to work on when a sync continues from a stored order table.
+def carry_links(state: DataFrame, stored: DataFrame) -> DataFrame:
+    """Order state with the links and block designators that an earlier run stored."""
+    links = stored.select(*ORDER_KEY, F.col("order_link").alias("_link"), F.col("block_label").alias("_label"))
+    return (state.join(links, ORDER_KEY, "left").withColumn("order_link", F.col("_link"))
+            .withColumn("block_label", F.col("_label")).drop("_link", "_label"))
 
-    These are the ``changed`` orders, merged with what is stored of them, and stored orders
-    that still have no slides. A poll is applied whole by one run, so poll times decide which
-    side is earlier, also when a poll lands late. Stored links stay.
-    """
-    waiting = stored.filter(F.col("order_link").isNull()).join(slides.select(*ORDER_KEY), ORDER_KEY, "left_anti")
-    known = stored.join(changed.select(*ORDER_KEY), ORDER_KEY, "left_semi")
-    return (
-        waiting.unionByName(known).distinct().unionByName(changed).groupBy(*ORDER_KEY)
-        .agg(
-            F.min_by(F.struct("stain_id", "block_inst"), "first_synced_at").alias("_first"),
-            F.max_by(F.struct(*LATEST_FIELDS), "last_synced_at").alias("_last"),
-            F.min("first_synced_at").alias("first_synced_at"),
-            F.max("last_synced_at").alias("last_synced_at"),
-            F.sum("times_updated").cast("int").alias("times_updated"),
-            F.max("order_link").alias("order_link"),
-            F.max("block_label").alias("block_label"),
-        )
-        .select("*", "_first.*", "_last.*").select(*ORDER_STATE_COLS, "status_by")
-    )
+
+def mark_due(state: DataFrame, slides: DataFrame) -> DataFrame:
+    """Add ``due``: whether an order was polled after its slides were last synced, or has no synced slides."""
+    synced = slides.groupBy(*ORDER_KEY).agg(F.max("sync_id").alias("_synced"))
+    due = F.col("_synced").isNull() | (poll_number(F.col("last_synced_at")) > F.col("_synced"))
+    return state.join(synced, ORDER_KEY, "left").withColumn("due", due).drop("_synced")
 
 
 def poll_slot(col):
@@ -135,16 +125,21 @@ def poll_slot(col):
     return wall_clock(col, (F.minute(col) / 5).cast("int") * 5, F.lit(0))
 
 
+def poll_number(col):
+    """The id of the poll slot a landing time falls into: five-minute slots since 1970."""
+    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    return F.floor(F.timestamp_diff("MINUTE", epoch, col) / 5)
+
+
 def sync_run_log(feed: DataFrame, cursor: dt.datetime | str) -> DataFrame:
     """One row per non-empty poll slot: id, time, status, latest status date and row count."""
     rows = feed.filter(F.col("status_date") > ts_lit(cursor)).distinct()
     slot = poll_slot(F.col("polled_at"))
-    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
     return (
         rows.groupBy(slot.alias("synced_at"))
         .agg(F.max("status_date").alias("latest_status_date"), F.count(F.lit(1)).alias("row_count"))
         .select(
-            (F.timestamp_diff("MINUTE", epoch, F.col("synced_at")) / 5).cast("bigint").alias("sync_id"),
+            poll_number(F.col("synced_at")).alias("sync_id"),
             "synced_at", F.lit("Success").alias("status"), "latest_status_date", "row_count",
         )
     )

@@ -27,15 +27,16 @@ SYNC_SLIDE_COLS = ["slide_id", "block_id", "order_link", "block_inst", "slide_co
 class SyncRun:
     """One order sync over a feed: small sets of changes first, then one merge into each tracked table.
 
-    ``state`` holds the tables an earlier run left (``stain_orders``, ``tracked_slides``,
-    ``tracked_blocks``), and the feed then only the polls since. Orders still without slides are
-    tried again along with those the new polls changed.
+    ``state`` holds other tables to start from than those of the folder. With ``stain_orders`` in it the
+    run continues earlier ones: it works on the orders in ``changed`` and those that have no link yet.
+    Otherwise it works on the orders polled since their slides were last synced, so that a second
+    run over the same feed changes nothing.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, job: str,
                  cursor: dt.datetime | str = CURSOR, as_of: dt.datetime | str | None = None,
                  site: str = matching.DEFAULT_SITE, feed: DataFrame | None = None,
-                 state: dict[str, DataFrame] | None = None):
+                 state: dict[str, DataFrame] | None = None, changed: DataFrame | None = None):
         self.t = LabTables(spark, data_dir)
         self.out = OutputFolder(spark, job, out_dir)
         self.cursor = cursor
@@ -44,8 +45,10 @@ class SyncRun:
         self.feed = feed if feed is not None else self.t.lis_orders
         state = state or {}
         self.orders0 = state.get("stain_orders")
+        self.changed = changed
         self.blocks0 = state.get("tracked_blocks", self.t.tracked_blocks)
         self.slides0 = state.get("tracked_slides", self.t.tracked_slides)
+        self.lis_blocks = state.get("lis_blocks", self.t.lis_blocks)
         self._cache: dict[str, DataFrame] = {}
 
     def _once(self, name: str, build, store: bool = False) -> DataFrame:
@@ -55,16 +58,25 @@ class SyncRun:
             self._cache[name] = self.out.table(name, df) if store else df
         return self._cache[name]
 
+    def all_orders(self) -> DataFrame:
+        """The order table of the feed, with ``due`` on the orders this run works on."""
+        def build():
+            state = orders.order_state(self.feed, self.cursor)
+            if self.orders0 is None:
+                return orders.mark_due(state, self.slides0)
+            state = orders.carry_links(state, self.orders0)
+            changed = self.changed.select(*orders.ORDER_KEY).distinct().withColumn("_changed", F.lit(True))
+            return state.join(changed, orders.ORDER_KEY, "left").withColumn(
+                "due", F.col("_changed").isNotNull() | F.col("order_link").isNull()).drop("_changed")
+        return self._once("orders_synced", build, store=True)
+
     def orders(self) -> DataFrame:
         """The orders this run works on."""
-        def build():
-            changed = orders.order_state(self.feed, self.cursor)
-            return changed if self.orders0 is None else orders.continue_orders(self.orders0, changed, self.slides0)
-        return self._once("orders_changed", build, store=True)
+        return self._once("orders_due", lambda: self.all_orders().filter("due").drop("due"))
 
-    def sync_log(self, log: OutputFolder | None = None) -> DataFrame:
-        """The polls of this run; those that the log lacks are appended to it (``log``: the folder that holds it)."""
-        return self._once("sync_runs", lambda: (log or self.out).append(
+    def sync_log(self) -> DataFrame:
+        """The polls of this run; those that the log lacks are appended to it."""
+        return self._once("sync_runs", lambda: self.out.append(
             "sync_runs", orders.sync_run_log(self.feed, self.cursor), "sync_id"))
 
     def expanded(self) -> DataFrame:
@@ -85,7 +97,7 @@ class SyncRun:
 
     def labelled(self) -> DataFrame:
         return self._once("orphan_labels", lambda: matching.resolve_block_labels(
-            self.orphans(), self.t.lis_blocks), store=True)
+            self.orphans(), self.lis_blocks), store=True)
 
     def orphan_slides(self) -> DataFrame:
         return self._once("orphan_slides", lambda: matching.expand_orphan_slides(
@@ -97,11 +109,11 @@ class SyncRun:
 
     def unmatched(self) -> DataFrame:
         return self._once("unmatched_orders", lambda: matching.unmatched_orders(
-            self.orders(), self.t.lis_blocks, self.blocks0))
+            self.orders(), self.lis_blocks, self.blocks0))
 
     def details(self) -> DataFrame:
         return self._once("source_block_details", lambda: matching.source_block_details(
-            self.unmatched(), self.t.lis_blocks))
+            self.unmatched(), self.lis_blocks))
 
     def blocks_added(self) -> DataFrame:
         """Blocks that orders name and the tracking side has never seen."""
@@ -116,24 +128,29 @@ class SyncRun:
         return self._once("slides_backfilled", lambda: matching.upsert_slides(
             self.recovered(), self.backfill_slides(), "unengraved back-fill", self.as_of))
 
-    def linked(self, slides: DataFrame) -> DataFrame:
+    def linked(self, slides: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
         """The order table, linked by block instance to the given slides."""
-        table = self.orders()
-        if self.orders0 is not None:
-            table = self.orders0.join(table, orders.ORDER_KEY, "left_anti").unionByName(table)
-        return matching.link_orders_by_instance(table, slides, self.blocks0)
+        return matching.link_orders_by_instance(
+            self.all_orders().drop("due"), slides, self.blocks0 if blocks is None else blocks)
 
     def relinked(self, slides: DataFrame, blocks: DataFrame) -> DataFrame:
         """The order table, linked by block instance and then by block designator."""
-        labelled = matching.attach_block_labels(self.linked(slides), self.labelled())
+        labelled = matching.attach_block_labels(self.linked(slides, blocks), self.labelled())
         return matching.link_orders_by_label(labelled, slides, blocks, self.cursor)
 
-    def write_all(self, log: OutputFolder | None = None) -> DataFrame:
+    def blocks_final(self) -> DataFrame:
+        return self.blocks0.unionByName(self.blocks_added())
+
+    def orders_final(self, slides: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The order table after all passes: an order whose slides have a link has it too."""
+        return matching.link_orders_to_own_slides(self.relinked(slides, blocks), slides)
+
+    def write_all(self) -> DataFrame:
         """Store the block, slide and order tables and the log, each once; returns the slide table."""
-        self.sync_log(log)
-        blocks = self.out.table("tracked_blocks", self.blocks0.unionByName(self.blocks_added()))
+        self.sync_log()
+        blocks = self.out.table("tracked_blocks", self.blocks_final())
         slides = self.out.table("tracked_slides", self.slides_final())
-        self.out.table("stain_orders", self.relinked(slides, blocks))
+        self.out.table("stain_orders", self.orders_final(slides, blocks))
         return slides
 
 
@@ -149,8 +166,8 @@ def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_state_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, cursor=CURSOR) -> DataFrame:
     """The synced stain-order table built from the feed after the cursor."""
-    run = SyncRun(spark, data_dir, out_dir, "order_state_upsert", cursor)
-    return run.out.table("stain_orders", run.orders()).select(*orders.ORDER_STATE_COLS)
+    state = orders.order_state(LabTables(spark, data_dir).lis_orders, cursor)
+    return OutputFolder(spark, "order_state_upsert", out_dir).table("stain_orders", state).select(*orders.ORDER_STATE_COLS)
 
 
 def sync_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, cursor=CURSOR) -> DataFrame:
@@ -280,7 +297,7 @@ def order_slide_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
         .when(F.col("held") > F.col("wanted"), "surplus").otherwise("complete")
     )
     return (
-        run.orders().join(held, orders.ORDER_KEY, "left")
+        run.all_orders().join(held, orders.ORDER_KEY, "left")
         .withColumn("wanted", F.greatest(F.coalesce("slide_count", F.lit(0)), F.lit(0)))
         .withColumn("held", F.coalesce("held", F.lit(0)))
         .select(*orders.ORDER_KEY, "wanted", "held", finding.alias("finding"))

@@ -1,49 +1,31 @@
 """The stain-order sync kept running as a stream over landed LIS poll files.
 
-Each micro-batch lands its poll rows as its own folder, then runs the whole sync
-(order table, sync log and the three matching passes) over every poll landed so far,
-starting from the tracked tables the stream began with. Order state applies rows
-per key in poll order, so polls landing late or split across batches end in the same
-tables as one batch run over the whole feed, and a replayed micro-batch rewrites its
-own folders instead of counting again.
+Each micro-batch works on the cases that its polls belong to: it applies all polls of those cases so far
+to the blocks and slides they had at the start, and replaces what earlier batches stored for them.
+Polls landing late or split across batches therefore end in the same tables as one run over the
+whole feed, a replayed batch replaces its own rows, and other cases are neither read nor written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from labflow.plans.sync import CURSOR, SYNC_SLIDE_COLS, SyncRun
-from labflow.schemas import LIS_ORDERS
+from labflow.plans.resumed import CaseSync
+from labflow.plans.sync import CURSOR, SYNC_SLIDE_COLS
 from labflow.sinks import OutputFolder
-from labflow.sources.tables import LabTables
-from labflow.streaming.runner import BatchVersions, run_until_caught_up, table_stream
-
-LANDED_SCHEMA = T.StructType([*LIS_ORDERS.fields, T.StructField("batch_id", T.LongType())])
+from labflow.streaming.runner import run_until_caught_up, table_stream
 
 
 def order_sync_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
                       max_files_per_trigger: int | None = None, cursor=CURSOR) -> DataFrame:
     """Run the order sync over landed poll files; returns the slide table after the latest batch."""
     out = OutputFolder(spark, "order_sync_stream", out_dir)
-    versions = BatchVersions(spark, f"{out.path}/runs")
-    landed = f"{out.path}/landed_polls"
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
-        feed = (
-            spark.read.schema(LANDED_SCHEMA).parquet(landed)
-            .filter(F.col("batch_id") <= F.lit(batch_id))
-            .drop("batch_id")
-        )
-        run = SyncRun(spark, data_dir, versions.path("sync", batch_id), "order_sync_stream", cursor, feed=feed)
-        run.write_all()
-        versions.commit(batch_id)
+    sync = CaseSync(spark, data_dir, out.path, cursor, anew=True)
+
+    def on_batch(polls: DataFrame, batch_id: int) -> None:
+        sync.run(batch_id, polls)
+        sync.commit()
 
     stream = table_stream(spark, data_dir, "lis_orders", source, max_files_per_trigger)
     run_until_caught_up(stream, f"{out.path}/_checkpoint", on_batch)
-    last = versions.last_committed()
-    if last is None:
-        return LabTables(spark, data_dir).tracked_slides.select(*SYNC_SLIDE_COLS)
-    return spark.read.parquet(f"{versions.path('sync', last)}/tracked_slides").select(*SYNC_SLIDE_COLS)
+    return sync.table("tracked_slides").select(*SYNC_SLIDE_COLS)

@@ -3,48 +3,95 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from labflow.plans import resumed, sync
-from labflow.sources.tables import LabTables
+from labflow.plans.cases import CARRY
 from tests.helpers import duck_rows, spark_rows
 
+ENDS = ["2026-02-20 12:00:00", "2026-03-10 00:00:00", "2026-12-31 00:00:00"]
 
-@pytest.mark.parametrize("folder,ends", [
-    ("sf0.01", ["2026-02-20 12:00:00", "2026-03-10 00:00:00", "2026-12-31 00:00:00"]),
-    ("odd", ["2026-03-01 00:00:00", "2026-12-31 00:00:00"]),
-])
-def test_runs_end_in_the_order_state_of_the_whole_feed(spark, data_root, tmp_path, folder, ends):
+
+def rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def settled(table):
+    """Without what a run may still look up for orders that have no slides: the designator of their block."""
+    return table.drop("block_label") if "status_date" in table.columns else table
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_runs_end_in_the_order_state_of_the_whole_feed(spark, data_root, tmp_path, folder):
     data_dir, out = f"{data_root}/{folder}", str(tmp_path)
-    first = {tuple(r)[:3]: r.order_link for r in resumed.resumed_order_sync(spark, data_dir, out, ends[:1]).collect()}
-    got = resumed.resumed_order_sync(spark, data_dir, out, ends)
+    first = {tuple(r)[:3]: r.order_link for r in resumed.resumed_order_sync(spark, data_dir, out, ENDS[:1]).collect()}
+    got = resumed.resumed_order_sync(spark, data_dir, out, ENDS)
     columns = [c for c in resumed.RESULT_COLS if c != "order_link"]
     _, want = duck_rows(f"SELECT {', '.join(columns)} FROM ({sync.ORDER_STATE_UPSERT_SQL})", data_dir)
-    assert sorted(spark_rows(got.select(*columns))[1]) == sorted(want)
+    assert sorted(spark_rows(got.select(*columns))[1], key=str) == sorted(want, key=str)
+
     links = {tuple(r)[:3]: r.order_link for r in got.collect()}
     assert all(links[key] == link for key, link in first.items() if link)
-    finished = sorted(os.listdir(tmp_path / "runs" / "tables"))
-    again = resumed.resumed_order_sync(spark, data_dir, out, ends)
-    assert sorted(map(str, again.collect())) == sorted(map(str, got.collect()))
-    assert sorted(os.listdir(tmp_path / "runs" / "tables")) == finished
-    log = spark.read.parquet(f"{out}/sync_runs")
-    assert sorted(map(str, log.collect())) == sorted(map(str, sync.sync_run_log(spark, data_dir).select(*log.columns).collect()))
+    stored = resumed.CaseSync(spark, data_dir, out, sync.CURSOR, anew=False)
+    made = stored.table("tracked_slides").where("order_link IS NOT NULL").groupBy("specimen_id", "part_inst", "stain_inst").agg(
+        F.collect_set("order_link").alias("links")).collect()
+    own = {tuple(r)[:3]: r.links for r in made}
+    assert all(link in own[key] if key in own else link is None for key, link in links.items())
+    log = stored.log()
+    assert rows(log) == rows(sync.sync_run_log(spark, data_dir).select(*log.columns))
+
+    finished = sorted(os.listdir(tmp_path / "runs" / "tracked_slides"))
+    assert rows(resumed.resumed_order_sync(spark, data_dir, out, ENDS)) == rows(got)
+    assert sorted(os.listdir(tmp_path / "runs" / "tracked_slides")) == finished
+
+
+def test_runs_due_together_equal_runs_one_by_one(spark, sf0001, tmp_path):
+    for end in range(1, len(ENDS) + 1):
+        resumed.resumed_order_sync(spark, sf0001, str(tmp_path / "single"), ENDS[:end])
+    resumed.resumed_order_sync(spark, sf0001, str(tmp_path / "joint"), ENDS)
+    single, joint = (resumed.CaseSync(spark, sf0001, str(tmp_path / way), sync.CURSOR, anew=False) for way in ("single", "joint"))
+    for name in resumed.SYNCED_TABLES:
+        assert rows(settled(single.table(name))) == rows(settled(joint.table(name)))
+
+
+def test_a_second_sync_over_its_own_tables_changes_nothing(spark, sf0001, tmp_path):
+    run = sync.SyncRun(spark, sf0001, str(tmp_path / "first"), "order_sync")
+    slides = run.write_all()
+    state = {name: spark.read.parquet(f"{tmp_path}/first/{name}") for name in ("tracked_blocks", "tracked_slides")}
+    again = sync.SyncRun(spark, sf0001, str(tmp_path / "second"), "order_sync", state=state)
+    assert rows(again.write_all()) == rows(slides)
+    for name in ("tracked_blocks", "stain_orders"):
+        first, second = (settled(spark.read.parquet(f"{tmp_path}/{run}/{name}")) for run in ("first", "second"))
+        assert rows(second) == rows(first.select(*second.columns))
+
 
+def test_many_runs_carry_untouched_cases_along(spark, tmp_path):
+    tables = resumed.CaseTables(spark, str(tmp_path))
+    row = lambda case, value: spark.createDataFrame([(case, value)], "case_id string, value int")
+    tables.start({"t": row("a", -1).union(row("b", -1)).union(row("c", -1))})
+    for run in range(CARRY + 2):
+        case = "a" if run in (3, CARRY + 1) else "b"
+        own = tables.begin(run, row(case, 0))
+        assert [r.value for r in tables.before(run, "t", own).collect()] == [{"a": -1 if run == 3 else 3}.get(case, run - 1 - (run == 4) if run else -1)]
+        tables.write(run, "t", row(case, run))
+    assert {tuple(r) for r in tables.current("t", CARRY + 1).collect()} == {("a", CARRY + 1), ("b", CARRY), ("c", -1)}
 
-def test_polls_of_one_run_are_written_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
-    class Tables:
-        def __init__(self, *folder):
-            self.lis_orders = LabTables(*folder).lis_orders.repartition(8)
 
+def test_polls_of_one_pass_are_written_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
     def stop(*args, **options):
         raise InterruptedError
 
-    monkeypatch.setattr(resumed, "LabTables", Tables)
-    monkeypatch.setattr(resumed, "SyncRun", stop)
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    spark.conf.set(size, "16k")
+    monkeypatch.setattr(resumed.CaseSync, "run", stop)
+    # Small partitions, and joins over several tasks, as for a large feed.
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         with pytest.raises(InterruptedError):
             resumed.resumed_order_sync(spark, sf001, str(tmp_path), ["2099-01-01 00:00:00"])
     finally:
-        spark.conf.unset(size)
-    assert len(list(tmp_path.glob("new_polls/*/run_end=*/part-*.parquet"))) > 1
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert len(list(tmp_path.glob("new_polls/*/turn=*/part-*.parquet"))) > 1

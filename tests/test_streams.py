@@ -15,6 +15,7 @@ import pytest
 from labflow.operators import distribution as dist
 from labflow.functions.calendar import RunHours
 from labflow.plans import desk, sync
+from labflow.plans.resumed import SYNCED_TABLES, CaseSync
 from labflow.sinks import OutputFolder
 from labflow.sources.tables import LabTables
 from labflow.streaming.engraving import engraving_stream
@@ -86,6 +87,10 @@ def test_order_sync_stream_ends_in_batch_slide_table(spark, data_root, tmp_path,
     got = run_with_restart(tmp_path, data_dir, "lis_orders", "polled_at",
                            lambda **kw: order_sync_stream(spark, **kw))
     same_rows(got, sync.order_sync(spark, data_dir, str(tmp_path / "batch")))
+    stored = CaseSync(spark, data_dir, str(tmp_path / "out"), sync.CURSOR, anew=True)
+    tables = {name: stored.table(name) for name in SYNCED_TABLES} | {"sync_runs": stored.log()}
+    for name, table in tables.items():
+        same_rows(table, spark.read.parquet(str(tmp_path / "batch" / name)))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
