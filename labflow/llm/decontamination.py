@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labflow.llm.storage import lookup, row_key, stored
+
 SPAN = 8
 WINDOW = 12
 MATCHES = 10
@@ -73,6 +75,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that share a passage with the benchmark."""
-    leaked = benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that share a passage with the benchmark.
+
+    Each row is judged by its own text, also where ids repeat or are missing; all columns stay.
+    """
+    found = benchmark_overlaps(docs.select(row_key(docs).alias("doc_id"), docs["text"]), benchmark)
+    leaked = lookup(stored(found.select(F.col("doc_id").alias("leaked")).distinct(), "leaked-documents"))
+    return docs.join(leaked, row_key(docs) == leaked["leaked"], "left_anti")

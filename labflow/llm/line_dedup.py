@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labflow.llm.storage import stored
+from labflow.llm.storage import lookup, stored, unused_name
 from labflow.llm.wordhash import Slice, SpanHasher, mix, powers, slices
 
 MIN_WORDS = 8
@@ -138,8 +138,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ends = firsts.where(f"n_words >= {MIN_WORDS - 1}").select(
         "line", "first", F.explode(F.array_distinct(F.array("head", "tail", "head2", "tail2"))).alias("end"))
     shared = stored(ends.groupBy("end").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("end"), "shared-ends")
-    close = ends.join(shared, "end", "left_semi").select("line", "first.*").distinct()
-    asked = close.groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
+    close = stored(ends.join(shared, "end", "left_semi").select("line", "first.*").distinct(), "lines-with-shared-ends")
+    asked = lookup(stored(close.groupBy("doc_id").agg(F.collect_list("number").alias("numbers")), "asked-lines"))
     near = stored(
         texts.join(asked, "doc_id").mapInArrow(_neighbourhoods, "doc_id long, number int, text string, variants array<long>")
         .join(close, ["doc_id", "number"]).select("line", F.struct("doc_id", "number").alias("first"), "text", "variants"),
@@ -175,21 +175,28 @@ def _earliest(keyed: DataFrame, name: str) -> DataFrame:
     return keyed.join(first, "key").where("other_first < first").select("line", "other", "other_first")
 
 
-def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text, gone in zip(batch.column("text"), batch.column("gone")):
-            text = text.as_py()
-            if text is not None and gone.is_valid:
-                out = set(gone.as_py())
-                text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in out)
-            texts.append(text)
-        at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, batch.schema.field("text"), pa.array(texts, batch.schema.field("text").type)).drop_columns(["gone"])
+def _keep(cut: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, gone in zip(batch.column("text"), batch.column(cut)):
+                text = text.as_py()
+                if text is not None and gone.is_valid:
+                    out = set(gone.as_py())
+                    text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in out)
+                texts.append(text)
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field("text"), pa.array(texts, batch.schema.field("text").type)).drop_columns([cut])
+
+    return run
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with every repeated line cut from its text; all rows and columns stay."""
-    gone = stored(repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("number").alias("gone")), "cut-lines")
-    joined = docs.join(gone, "doc_id", "left").select(*docs.columns, "gone")
-    return joined.mapInArrow(_keep, docs.schema)
+    """``docs`` with every repeated line cut from its text; all rows and columns stay, whatever their names.
+
+    Rows without an id keep their texts.
+    """
+    cut = unused_name(docs, "cut")
+    gone = lookup(stored(repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("number").alias(cut)), "cut-lines"))
+    joined = docs.join(gone.withColumnRenamed("doc_id", unused_name(docs, "id")), docs["doc_id"] == F.col(unused_name(docs, "id")), "left")
+    return joined.select(*(docs[c] for c in docs.columns), cut).mapInArrow(_keep(cut), docs.schema)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labflow.llm.storage import stored
+from labflow.llm.storage import stored, unused_name
 from labflow.llm.tokens import load_encoder
 
 
@@ -137,7 +137,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); its other columns
     are kept. Repeated rows are packed as often as they occur. An empty table stays empty.
     """
-    pieces = stored(pieces, "pieces")
+    working = ("rank", "chunk", "chunks", "before", "n")
+    aside = {c: unused_name(pieces, f"{c}_") for c in pieces.columns if c.lower() in working}
+    if aside:
+        packed = pack_pieces(pieces.withColumnsRenamed(aside), capacity)
+        return packed.withColumnsRenamed({new: old for old, new in aside.items()})
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = plan_sequences(counts, capacity)
     columns = pieces.columns
