@@ -20,6 +20,7 @@ from labflow.llm.storage import lookup, stored, unused_name
 from labflow.llm.wordhash import Slice, SpanHasher, mix, powers, slices
 
 MIN_WORDS = 8
+KEPT_ROWS = 512
 _BASE = 0xD1342543DE82EF95
 _BACK = np.uint64(pow(_BASE, -1, 2**64))
 
@@ -149,7 +150,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     left_out = near.where(f"size(variants) >= {MIN_WORDS}").select(
         "line", "first", F.posexplode("variants").alias("gap", "variant"))
     replaced = _earliest(left_out.select("line", "first", F.xxhash64("gap", "variant").alias("key")), "replaced-words")
-    whole = near.select(F.col("line").alias("variant"), F.col("first").alias("shorter"))
+    whole = lookup(stored(near.select(F.col("line").alias("variant"), F.col("first").alias("shorter")), "whole-lines"))
     added = stored(left_out.join(whole, "variant").select("line", "first", "variant", "shorter"), "added-words")
     links = (replaced
              .union(added.where("shorter < first").select("line", F.col("variant").alias("other"), F.col("shorter").alias("other_first")))
@@ -172,12 +173,12 @@ def _earliest(keyed: DataFrame, name: str) -> DataFrame:
     first = stored(
         keyed.groupBy("key").agg(F.min(F.struct("first", "line")).alias("x"), F.count("*").alias("n")).where("n > 1")
         .select("key", F.col("x.line").alias("other"), F.col("x.first").alias("other_first")), name)
-    return keyed.join(first, "key").where("other_first < first").select("line", "other", "other_first")
+    return keyed.join(lookup(first), "key").where("other_first < first").select("line", "other", "other_first")
 
 
 def _keep(cut: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, KEPT_ROWS) for whole in batches for at in range(0, len(whole), KEPT_ROWS)):
             texts = []
             for text, gone in zip(batch.column("text"), batch.column(cut)):
                 text = text.as_py()
