@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 SOLID = np.ones(256, dtype=bool)
 SOLID[[9, 10, 11, 12, 13, 32]] = False
 LOWER = np.arange(256, dtype=np.uint8)
@@ -111,6 +111,8 @@ def slices(
             np.searchsorted(starts, at),
         )
         lo = hi
+    # Python workers live on after a task; memory that Arrow keeps for them would add up.
+    pa.default_memory_pool().release_unused()
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
