@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,6 +120,24 @@ def mark_due(state: DataFrame, slides: DataFrame) -> DataFrame:
     return state.join(synced, ORDER_KEY, "left").withColumn("due", due).drop("_synced")
 
 
+def status_history(feed: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every status an order had, with its start and end, however late the feed reported it.
+
+    Of several rows for one moment the latest poll counts, then the greatest status id. A status that
+    comes back after another one is a period of its own. ``statuses`` has ``code`` and ``name``.
+    """
+    moments = feed.groupBy(*ORDER_KEY, "status_date").agg(F.max(F.struct("polled_at", "status_id"))["status_id"].alias("status_id"))
+    order = Window.partitionBy(*ORDER_KEY).orderBy("status_date")
+    starts = moments.withColumn("_before", F.lag("status_id").over(order)).filter(~F.col("_before").eqNullSafe(F.col("status_id")))
+    names = statuses.select(F.col("code").alias("status_id"), F.col("name").alias("status"))
+    return (
+        starts.withColumn("period", F.row_number().over(order))
+        .withColumn("until_at", F.lead("status_date").over(order))
+        .join(names, "status_id", "left")
+        .select(*ORDER_KEY, "period", "status_id", "status", F.col("status_date").alias("from_at"), "until_at")
+    )
+
+
 def poll_slot(col):
     """Start of the five-minute poll slot of a landing time."""
     return wall_clock(col, (F.minute(col) / 5).cast("int") * 5, F.lit(0))

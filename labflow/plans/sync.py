@@ -164,6 +164,12 @@ def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.normalize_orders(LabTables(spark, data_dir).lis_orders)
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status periods of every order in the feed, which the synced order table overwrites."""
+    t = LabTables(spark, data_dir)
+    return orders.status_history(t.lis_orders, t.codes("stain_status"))
+
+
 def order_state_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, cursor=CURSOR) -> DataFrame:
     """The synced stain-order table built from the feed after the cursor."""
     state = orders.order_state(LabTables(spark, data_dir).lis_orders, cursor)
@@ -479,3 +485,20 @@ SELECT seq, file_name, block_id, engraved_stamp, engraved_at,
             WHEN part_inst IS NULL OR block_inst IS NULL THEN 'no_instance' END AS reason
 FROM q
 """
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY specimen_id, part_inst, stain_inst, status_date
+                                 ORDER BY polled_at DESC, status_id DESC) AS place
+    FROM lis_orders
+), changes AS (
+    SELECT *, lag(status_id) OVER (PARTITION BY specimen_id, part_inst, stain_inst ORDER BY status_date) AS before
+    FROM ranked WHERE place = 1
+), names AS (SELECT DISTINCT code, name FROM lab_codes WHERE code_set = 'stain_status')
+SELECT specimen_id, part_inst, stain_inst,
+       CAST(row_number() OVER w AS INTEGER) AS period, status_id, name AS status, status_date AS from_at,
+       lead(status_date) OVER w AS until_at
+FROM changes LEFT JOIN names ON code = status_id
+WHERE before IS DISTINCT FROM status_id
+WINDOW w AS (PARTITION BY specimen_id, part_inst, stain_inst ORDER BY status_date)
+"""

@@ -1,10 +1,14 @@
+import datetime as dt
+
 import pytest
 
+from labflow.operators import orders
 from labflow.plans import sync
 from tests.helpers import assert_same_rows
 
 JOBS = ["changed_orders", "order_state_upsert", "sync_run_log", "expand_slides", "unmatched_orders",
-        "source_block_details", "orphaned_orders", "resolve_block_labels", "engraver_feed_validation"]
+        "source_block_details", "orphaned_orders", "resolve_block_labels", "engraver_feed_validation",
+        "order_status_history"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -12,3 +16,16 @@ JOBS = ["changed_orders", "order_state_upsert", "sync_run_log", "expand_slides",
 def test_sync_job_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(getattr(sync, name)(spark, data_dir), getattr(sync, f"{name.upper()}_SQL"), data_dir)
+
+
+def test_status_periods_of_one_order(spark):
+    """Invented polls: a late row, a status that returns, and two rows for one moment."""
+    day = lambda d: dt.datetime(2026, 3, d)
+    rows = [("3", day(5), day(5)), ("1", day(1), day(1)), ("2", day(3), day(9)), ("1", day(2), day(2)), ("1", day(6), day(6)),
+            ("9", day(6), day(5)), ("1", day(1), day(1))]
+    feed = spark.createDataFrame([("c", 1, 1, *r) for r in rows], "specimen_id string, part_inst int, stain_inst int, "
+                                 "status_id string, status_date timestamp_ntz, polled_at timestamp_ntz")
+    names = spark.createDataFrame([("1", "Ordered"), ("2", "Cut")], "code string, name string")
+    got = orders.status_history(feed, names).orderBy("period").collect()
+    assert [tuple(r)[3:] for r in got] == [
+        (1, "1", "Ordered", day(1), day(3)), (2, "2", "Cut", day(3), day(5)), (3, "3", None, day(5), day(6)), (4, "1", "Ordered", day(6), None)]
