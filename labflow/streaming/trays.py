@@ -1,20 +1,16 @@
 """Tray sessions and the location board kept current from the scan stream.
 
-The stored state is the attributed scan log and the tray events it produced. A
-station's scans split into sessions that end at a location or control scan, and a
-session always starts Idle, so a micro-batch only needs to replay each station it
-touches from that station's last session end before the batch's earliest scan there.
-Late scans (lower ``seq`` than scans already seen) are handled the same way: the
-replay starts before them. The user a replay starts with is the stored attribution
-of the scan just before it. Replays touch a short tail of each station's log,
-not its history.
+A station's scans split into sessions that end at a location or control scan, and a session
+always starts Idle. So a micro-batch only replays each station it touches from that station's last
+session end before the batch's earliest scan there. Late scans (lower ``seq`` than scans already
+seen) are handled the same way: the replay starts before them. :class:`StationLog` keeps the state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labflow.functions.calendar import RunHours
@@ -22,90 +18,97 @@ from labflow.functions.timefmt import DEFAULT_AS_OF
 from labflow.operators import distribution as dist
 from labflow.operators import scans, tray_events
 from labflow.plans.desk import SESSION_COLS
+from labflow.session import materialize
 from labflow.sinks import OutputFolder
 from labflow.sources.tables import LabTables
 from labflow.streaming.runner import BatchVersions, run_until_caught_up, table_stream
 
-NO_FRONTIER = scans.FIRST_SESSION
 
+class StationLog:
+    """Scans, session ends and tray events of every station, each stored once by the batch that found them.
 
-def replay_batch(new_scans: DataFrame, staff: DataFrame, attributed_before: DataFrame | None,
-                 events_before: DataFrame | None, store=None) -> tuple[DataFrame, DataFrame]:
-    """Fold a batch of raw scans into the stored attributed scans and tray events.
-
-    Returns the new (attributed scans, tray events); both equal what the batch jobs
-    compute on all scans seen so far. ``store(name, df)``, if given, writes the
-    attributed scans and returns the stored table, which the replay then reads.
+    A batch adds its own scans, and for each station it touches the session ends and events after
+    the session end where its replay began. ``replays`` notes that place, and whatever earlier
+    batches stored beyond it no longer counts. Nothing stored is rewritten, so what a batch writes
+    depends on its own scans and the open sessions they continue, not on the length of the log.
     """
-    store = store or (lambda name, df: df)
-    new = scans.classify_scans(new_scans).filter(F.col("station").isNotNull())
-    if attributed_before is None:
-        attributed = store("attributed_scans", scans.attribute_scans(new, staff))
-        return attributed, scans.tray_sessions(attributed)
-
-    new = new.join(attributed_before.select("seq"), "seq", "left_anti")
-    lo = new.groupBy("station").agg(F.min("seq").alias("_lo"))
-    stored = attributed_before.join(lo, "station", "left")
-    touched = F.col("_lo").isNotNull()
-    before_lo = stored.filter(touched & (F.col("seq") < F.col("_lo")))
-    resets = (F.col("kind") == "control") | ((F.col("kind") == "location") & F.col("attributed"))
-    frontier = before_lo.groupBy("station").agg(
-        F.max(F.when(resets, F.col("seq"))).alias("_s0"),
-        F.max_by("username", "seq").alias("_carry_user"),
-    )
-    frontier = lo.join(frontier, "station", "left").select(
-        "station", "_lo", F.coalesce("_s0", F.lit(NO_FRONTIER).cast("bigint")).alias("_s0"), "_carry_user",
-    )
-
-    kept = stored.filter(~touched | (F.col("seq") < F.col("_lo"))).drop("_lo")
-    redo = (
-        stored.filter(touched & (F.col("seq") >= F.col("_lo")))
-        .select(*new.columns)
-        .unionByName(new)
-    )
-    carry = frontier.select("station", F.col("_lo").alias("seq"), F.col("_carry_user").alias("username"))
-    attributed = store("attributed_scans",
-                       kept.unionByName(scans.attribute_scans(redo, staff, carry).select(*kept.columns)))
-
-    replay = attributed.join(frontier.select("station", "_s0"), "station", "inner").filter(
-        F.col("seq") > F.col("_s0")
-    )
-    replayed = scans.tray_sessions(replay.drop("_s0"))
-    # The first replayed session began right after the frontier scan, as in a full replay.
-    replayed = replayed.join(frontier.select("station", "_s0"), "station", "inner").withColumn(
-        "session",
-        F.when(F.col("session.start") == F.lit(NO_FRONTIER),
-               F.struct(F.col("station").alias("station"), F.col("_s0").alias("start")))
-        .otherwise(F.col("session")),
-    ).drop("_s0")
-    kept_events = (
-        events_before.join(frontier.select("station", "_s0"), "station", "left")
-        .filter(F.col("_s0").isNull() | (F.col("seq") <= F.col("_s0")))
-        .drop("_s0")
-    )
-    return attributed, kept_events.unionByName(replayed.select(*kept_events.columns))
+
+    def __init__(self, spark: SparkSession, root: str, staff: DataFrame):
+        self.spark = spark
+        self.versions = BatchVersions(spark, root)
+        self.staff = staff
+
+    def _stored(self, name: str, before: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.versions.root}/{name}").filter(F.col("batch_id") < int(before))
+
+    def _current(self, name: str, before: int) -> DataFrame:
+        """Rows of ``name`` from batches below ``before`` that no later one of them replaced."""
+        later = Window.partitionBy("station").orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
+        valid = self._stored("replays", before).select(
+            "station", "batch_id", F.min("replay_from").over(later).alias("_valid_to"))
+        return (
+            self._stored(name, before).join(valid, ["station", "batch_id"])
+            .filter(F.col("_valid_to").isNull() | (F.col("seq") <= F.col("_valid_to")))
+            .drop("_valid_to", "batch_id")
+        )
+
+    def events(self) -> DataFrame | None:
+        """All tray events after the latest committed batch, or None before the first."""
+        last = self.versions.last_committed()
+        return None if last is None else self._current("tray_events", last + 1)
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch of raw scans with what follows from them; returns all tray events so far."""
+        new = scans.classify_scans(batch).filter(F.col("station").isNotNull())
+        first = self.versions.last_committed(before=batch_id) is None
+        if not first:
+            lowest = batch.agg(F.min("seq")).collect()[0][0]
+            seen = self._stored("scans", batch_id).filter(F.col("seq") >= F.lit(lowest))
+            new = new.join(seen.select("seq"), "seq", "left_anti").select(*new.columns)
+        new = self.versions.write("scans", batch_id, new)
+        replays = self.versions.write("replays", batch_id, self._replays(new, batch_id, first))
+
+        earliest = replays.agg(F.min("replay_from")).collect()[0][0]
+        redo = (
+            self._stored("scans", batch_id + 1).filter(F.col("seq") > F.lit(earliest))
+            .join(replays.select("station", "replay_from"), "station")
+            .filter(F.col("seq") > F.col("replay_from")).select(*new.columns)
+        )
+        users = replays.filter(F.col("replay_from") > scans.FIRST_SESSION).select(
+            "station", (F.col("replay_from") + 1).alias("seq"), "username")
+        attributed = scans.attribute_scans(redo, self.staff, users).persist()
+        ends = (F.col("kind") == "control") | ((F.col("kind") == "location") & F.col("attributed"))
+        self.versions.write("session_ends", batch_id, attributed.filter(ends).select("station", "seq", "username"))
+        # The first replayed session began right after the scan where the replay starts.
+        began = F.when(F.col("session.start") == scans.FIRST_SESSION, F.col("replay_from")).otherwise(
+            F.col("session.start"))
+        events = scans.tray_sessions(attributed).join(replays.select("station", "replay_from"), "station")
+        self.versions.write("tray_events", batch_id, events.withColumn(
+            "session", F.struct("station", began.alias("start"))).drop("replay_from"))
+        attributed.unpersist()
+        return self._current("tray_events", batch_id + 1)
+
+    def _replays(self, new: DataFrame, batch_id: int, first: bool) -> DataFrame:
+        """Per touched station, the last session end before its earliest new scan and the user after it."""
+        touched = new.groupBy("station").agg(F.min("seq").alias("_lowest"))
+        nothing = F.lit(scans.FIRST_SESSION).cast("bigint")
+        if first:
+            return touched.select("station", nothing.alias("replay_from"), F.lit(None).cast("string").alias("username"))
+        ends = (
+            self._current("session_ends", batch_id).join(touched, "station").filter(F.col("seq") < F.col("_lowest"))
+            .groupBy("station").agg(F.max("seq").alias("_end"), F.max_by("username", "seq").alias("username"))
+        )
+        return touched.join(ends, "station", "left").select(
+            "station", F.coalesce("_end", nothing).alias("replay_from"), "username")
 
 
 def _scan_stream(spark: SparkSession, data_dir: str, source: str | None,
                  max_files_per_trigger: int | None) -> DataFrame:
     # No watermark: a scan is never dropped for arriving late. Copies are removed per
-    # batch and against the stored scan log (see replay_batch).
+    # batch and against the stored scans (see StationLog).
     return table_stream(spark, data_dir, "scan_log", source, max_files_per_trigger)
 
 
-def _fold_scans(spark: SparkSession, versions: BatchVersions, staff: DataFrame, df: DataFrame,
-                batch_id: int) -> DataFrame:
-    prev = versions.last_committed(before=batch_id)
-    attributed_before = None if prev is None else versions.read("attributed_scans", prev)
-    events_before = None if prev is None else versions.read("tray_events", prev)
-    batch = df.persist()
-    _, events = replay_batch(batch, staff, attributed_before, events_before,
-                             lambda name, table: versions.write(name, batch_id, table))
-    events = versions.write("tray_events", batch_id, events)
-    batch.unpersist()
-    return events
-
-
 STREAM_EVENT_COLS = [c for c in SESSION_COLS if c != "tray_mode"]
 
 
@@ -114,20 +117,18 @@ def tray_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Replay the scan stream into tray events; returns all events after the latest batch."""
     t = LabTables(spark, data_dir)
     out = OutputFolder(spark, "tray_sessions_stream", out_dir)
-    versions = BatchVersions(spark, f"{out.path}/state")
-    staff = t.lab_staff
+    log = StationLog(spark, f"{out.path}/state", t.lab_staff)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        _fold_scans(spark, versions, staff, df, batch_id)
-        versions.commit(batch_id)
+        log.add(df, batch_id)
+        log.versions.commit(batch_id)
 
     stream = _scan_stream(spark, data_dir, source, max_files_per_trigger)
     run_until_caught_up(stream, f"{out.path}/_checkpoint", on_batch)
-    last = versions.last_committed()
-    if last is None:
-        return scans.tray_sessions(scans.attribute_scans(
-            scans.classify_scans(t.scan_log.limit(0)), staff)).select(*STREAM_EVENT_COLS)
-    return versions.read("tray_events", last).select(*STREAM_EVENT_COLS)
+    events = log.events()
+    if events is None:
+        events = scans.tray_sessions(scans.attribute_scans(scans.classify_scans(t.scan_log.limit(0)), t.lab_staff))
+    return events.select(*STREAM_EVENT_COLS)
 
 
 BOARD_COLS = ["location", "block_count"]
@@ -153,10 +154,11 @@ def location_board_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     t = LabTables(spark, data_dir)
     out = OutputFolder(spark, "location_board_stream", out_dir)
-    versions = BatchVersions(spark, f"{out.path}/state")
+    log = StationLog(spark, f"{out.path}/state", t.lab_staff)
+    versions = log.versions
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        events = _fold_scans(spark, versions, t.lab_staff, df, batch_id)
+        events = materialize(log.add(df, batch_id))
         versions.write("location_board", batch_id, board_from_events(t, events, as_of, policy))
         versions.commit(batch_id)
 

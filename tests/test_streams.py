@@ -99,6 +99,9 @@ def test_tray_sessions_stream_ends_in_batch_events(spark, data_root, tmp_path, f
     got = run_with_restart(tmp_path, data_dir, "scan_log", "received_at",
                            lambda **kw: tray_sessions_stream(spark, **kw), parts=4)
     same_rows(got, desk.tray_sessions(spark, data_dir).drop("tray_mode"))
+    stored = spark.read.parquet(str(tmp_path / "out" / "state" / "scans"))
+    scans = spark.read.parquet(f"{data_dir}/scan_log.parquet").filter("station IS NOT NULL")
+    assert stored.count() == stored.select("seq").distinct().count() == scans.select("seq").distinct().count()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
