@@ -288,20 +288,24 @@ def unmatched_orders(orders: DataFrame, source_blocks: DataFrame, blocks: DataFr
     return o.join(by_instance, BLOCK_KEY, "left_anti").join(by_label, BLOCK_KEY, "left_anti")
 
 
-def source_block_details(keys: DataFrame, source_blocks: DataFrame) -> DataFrame:
-    """LIS case, part, block and patient details for the given block keys."""
-    lis = source_blocks.dropDuplicates(BLOCK_KEY)
-    patient = F.when(
+def lis_patient() -> Column:
+    """The patient of an LIS block as "last,first middle"; NULL without a patient id."""
+    return F.when(
         F.col("patient_id").isNotNull(),
         F.concat(
             F.coalesce(F.col("last_name"), F.lit("")), F.lit(","), F.coalesce(F.col("first_name"), F.lit("")),
             F.lit(" "), F.coalesce(F.col("middle_name"), F.lit("")),
         ),
     )
+
+
+def source_block_details(keys: DataFrame, source_blocks: DataFrame) -> DataFrame:
+    """LIS case, part, block and patient details for the given block keys."""
+    lis = source_blocks.dropDuplicates(BLOCK_KEY)
     return keys.select(*BLOCK_KEY).distinct().join(lis, BLOCK_KEY, "inner").select(
         block_barcode(F.col("accession_id"), F.col("part_label"), F.col("block_label")).alias("block_id"),
         "specimen_id", "accession_id", "specimen_year", "specimen_number", "part_inst", "block_inst",
-        "part_label", "block_label", patient.alias("patient"), "part_type", "part_description", "received_at",
+        "part_label", "block_label", lis_patient().alias("patient"), "part_type", "part_description", "received_at",
         "department_id", "pieces",
     )
 

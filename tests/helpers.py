@@ -24,6 +24,8 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

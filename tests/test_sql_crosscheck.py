@@ -2,7 +2,7 @@
 
 import pytest
 
-from labflow.plans import inquiry, throughput, trays
+from labflow.plans import casework, inquiry, throughput, trays
 from tests.helpers import assert_same_rows
 
 ORDERED = {"cuts_per_quarter_hour", "case_search", "tray_manifest"}
@@ -27,6 +27,10 @@ JOBS = [
     (inquiry, "block_positions"),
     (inquiry, "compose_block_keys"),
     (inquiry, "engraver_routing"),
+    (casework, "case_progress"),
+    (casework, "prior_cases"),
+    (casework, "tray_exceptions"),
+    (casework, "lis_reconciliation"),
 ]
 
 
