@@ -1,11 +1,13 @@
 """Engraving ingest as a file stream over arriving engraver records.
 
-The stream keeps a per-block summary of every valid record seen (first and latest
-record by ``seq``, record count). Each micro-batch merges its records into that
-summary and rebuilds the block table from the starting block table and the merged
-summary, so however the records are split into batches, the block table always
-equals the batch ingest of all records so far. Slides of blocks whose instance the
-batch changed are cancelled per batch; invalid records go to a quarantine table.
+The stream keeps a summary of the valid records of every engraved block (first and latest record
+by ``seq``, record count). A micro-batch merges its records into the summaries of the blocks they
+name, and applies those to the starting rows of these blocks. However the records are split into
+batches, the block table therefore equals the batch ingest of all records so far. Slides of blocks
+whose instance the batch changed are cancelled per batch; invalid records go to a quarantine table.
+
+Each batch stores only the summaries, blocks and slides it touched. ``BatchVersions.with_changes``
+gives the whole tables.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labflow.operators import bench, engraving
+from labflow.session import materialize
 from labflow.sinks import OutputFolder
 from labflow.sources.tables import LabTables
 from labflow.streaming.runner import BatchVersions, run_until_caught_up, table_stream
@@ -38,24 +41,20 @@ def engraving_stream(spark: SparkSession, data_dir: str, out_dir: str | None = N
         quarantined = checked.filter(~F.col("valid"))
         quarantined.write.mode("overwrite").parquet(f"{out.path}/engravings_quarantined/batch_id={batch_id}")
         batch_summary = engraving.engraving_summary(checked.filter(F.col("valid")))
-        prev = versions.last_committed(before=batch_id)
-        if prev is None:
-            summary, slides = batch_summary, slides0
-        else:
-            summary = engraving.merge_engraving_summaries(versions.read("engraving_summary", prev), batch_summary)
-            slides = versions.read("tracked_slides", prev)
-        summary = versions.write("engraving_summary", batch_id, summary)
-        blocks = versions.write("tracked_blocks", batch_id,
-                                engraving.apply_engraving_summary(blocks0, summary).drop("touched"))
-        changed = blocks.join(batch_summary.select("block_id"), "block_id", "left_semi").select(
-            "block_id", "block_inst"
-        )
-        versions.write("tracked_slides", batch_id, bench.cancel_superseded_slides(slides, changed).drop("cancelled"))
+        new = materialize(engraving.engraving_summary(checked.filter(F.col("valid"))))
+        touched = new.select("block_id")
+        before = versions.changed_rows("engraving_summary", batch_id, new, "block_id", touched)
+        summary = versions.write("engraving_summary", batch_id, engraving.merge_engraving_summaries(before, new))
+        blocks = versions.write("tracked_blocks", batch_id, engraving.apply_engraving_summary(
+            blocks0.join(touched, "block_id", "left_semi"), summary).drop("touched"))
+        slides = versions.with_changes("tracked_slides", batch_id, slides0, "slide_id", touched)
+        versions.write("tracked_slides", batch_id,
+                       bench.cancel_superseded_slides(slides, blocks.select("block_id", "block_inst")).drop("cancelled"))
         versions.commit(batch_id)
         checked.unpersist()
 
     feed = table_stream(spark, data_dir, "engraver_feed", source, max_files_per_trigger)
     run_until_caught_up(feed, f"{out.path}/_checkpoint", on_batch)
     last = versions.last_committed()
-    blocks = blocks0 if last is None else versions.read("tracked_blocks", last)
+    blocks = blocks0 if last is None else versions.with_changes("tracked_blocks", last + 1, blocks0, "block_id")
     return blocks.select(*STREAM_BLOCK_COLS)

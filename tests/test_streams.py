@@ -19,6 +19,7 @@ from labflow.plans.resumed import SYNCED_TABLES, CaseSync
 from labflow.sinks import OutputFolder
 from labflow.sources.tables import LabTables
 from labflow.streaming.engraving import engraving_stream
+from labflow.streaming.runner import BatchVersions
 from labflow.streaming.sync import order_sync_stream
 from labflow.streaming.throughput import cut_throughput_stream
 from labflow.streaming.trays import location_board_stream, tray_sessions_stream
@@ -79,6 +80,13 @@ def test_engraving_stream_ends_in_batch_block_table(spark, data_root, tmp_path,
     got = run_with_restart(tmp_path, data_dir, "engraver_feed", None,
                            lambda **kw: engraving_stream(spark, **kw))
     same_rows(got, sync.engraving_ingest(spark, data_dir, str(tmp_path / "batch")))
+    t, versions = LabTables(spark, data_dir), BatchVersions(spark, str(tmp_path / "out" / "state"))
+    whole = ["slide_id", "status", "to_print"]
+    same_rows(versions.with_changes("tracked_slides", 99, t.tracked_slides, "slide_id").select(*whole),
+              spark.read.parquet(str(tmp_path / "batch" / "tracked_slides")).select(*whole))
+    # A batch stores only the blocks that its records name.
+    for stored in versions.read("engraving_summary", 2), versions.read("tracked_blocks", 2):
+        assert stored.count() <= pq.read_metadata(str(tmp_path / "landing" / "part-002.parquet")).num_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
