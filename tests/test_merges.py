@@ -3,9 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from labflow.operators import bench, engraving, matching
+from labflow.operators import bench, engraving, matching, orders, scans
+from labflow.plans import benchwork
 from labflow.schemas import TABLES
+from labflow.sources.tables import LabTables
 
 NOON = dt.datetime(2026, 3, 9, 12)
 ORDERS = ("specimen_id string, part_inst int, block_inst int, stain_inst int, block_label string, order_link string, "
@@ -131,3 +134,52 @@ def test_labels_show_colour_and_initials_only_together(spark, table):
     got = bench.label_rows(slides, pairs, blocks, codes, staff)
     assert picked(got, "slide_id", "colour", "initials", "ordered_date") == {
         "s1": ("Green", "AB", NOON.date()), **{s: (None, None, NOON.date()) for s in ("s2", "s3", "s4")}}
+
+
+def test_order_feed_is_cleaned(table):
+    row = dict(specimen_id=" c1\r\n", part_inst=1, stain_inst=1, stain_id="NULL", ordered_by="", status_id="he ", log_comment="a null")
+    feed = table("lis_orders", row, row, row | dict(block_inst=4, slide_count=2, stain_id=" Null "))
+    cols = ("specimen_id", "stain_id", "block_inst", "slide_count", "ordered_by", "status_id", "log_comment")
+    got = sorted(tuple(r[c] for c in cols) for r in orders.normalize_orders(feed).collect())
+    assert got == [("c1", None, 0, None, None, "he", "a null"), ("c1", None, 4, 2, None, "he", "a null")]
+
+
+def test_badges_resolve_to_users(table):
+    log = table("scan_log", *[dict(seq=i, station="ST1", barcode=code) for i, code in enumerate(
+        ["sbdgU1\r", "SBDGU2", "SBDGU3", "SBDG", "SLTRU1", None])])
+    staff = table("lab_staff", dict(person_id="1", user_id="U1", username="ann"), dict(person_id="2", user_id="U2", username=" "),
+                  dict(person_id="3", username="nobody"))
+    got = scans.resolve_badges(scans.classify_scans(log), staff)
+    assert picked(got, "seq", "station", "user_id", "username", "valid") == {
+        0: ("ST1", "U1", "ann", True), 1: ("ST1", "U2", " ", False), 2: ("ST1", "U3", None, False), 3: ("ST1", "", None, False)}
+
+
+def test_orphans_take_the_instance_of_the_block_with_their_label(spark, table):
+    blocks = table("tracked_blocks", dict(block_id="b1", accession_id="S1", specimen_id="c1", part_inst=1, block_inst=5, part_label="A", block_label="2"),
+                   dict(block_id="b2", accession_id="S1", specimen_id="c1", part_inst=2, block_inst=6, part_label="B", block_label="2"))
+    known = table("lis_orders", *[dict(specimen_id="c1", part_inst=1, stain_inst=i, slide_count=n, stain_id="HE")
+                                  for i, n in [(1, 2), (2, 0), (3, None), (4, 1), (5, 1)]]).withColumn("last_synced_at", F.lit(NOON))
+    labelled = spark.createDataFrame([("c1", 1, 9, 1, "2"), ("c1", 1, 9, 2, "2"), ("c1", 1, 9, 3, "2"), ("c1", 1, 9, 4, "3"), ("c1", 1, 9, 5, None)],
+                                     "specimen_id string, part_inst int, block_inst int, stain_inst int, block_label string")
+    got = matching.expand_orphan_slides(labelled, known, blocks)
+    assert picked(got, "slide_id", "block_id", "order_link", "block_inst", "slide_inst", "slide_count", "site") == {
+        f"HSLDS1_A_2.1.{i}": ("b1", "S1_A_2.1", 5, i, 2, "HISTO-MAIN") for i in (1, 2)}
+
+
+def test_embedding_logs_scans_and_cancels_slides_of_other_instances(spark, table, tmp_path):
+    later = NOON + dt.timedelta(hours=1)
+    embed = dict(kind="embed", block_id="b1", username="ann", station="ST1")
+    t = LabTables(spark, "", {
+        "bench_events": table("bench_events", dict(seq=11, event_at=later) | embed, dict(seq=10, event_at=NOON) | embed,
+                              dict(seq=10, event_at=NOON) | embed, dict(seq=12, event_at=NOON) | embed | dict(block_id="unknown")),
+        "tracked_blocks": table("tracked_blocks", dict(block_id="b1", block_inst=2, status="Cut"), dict(block_id="b2", block_inst=2, times_embedded=3)),
+        "tracked_slides": table("tracked_slides", dict(slide_id="s1", block_id="b1", block_inst=1, to_print=True),
+                                dict(slide_id="s2", block_id="b1", block_inst=2, to_print=True), dict(slide_id="s3", block_id="b2", block_inst=1)),
+        "action_log": table("action_log", dict(action_id=1, action="Embedded", block_id="b2", action_at=NOON))})
+    got = benchwork.embedding_ingest(spark, "", str(tmp_path), t)
+    assert picked(got, "block_id", "status", "embedded_at", "times_embedded") == {
+        "b1": ("Embedded", later, 2), "b2": (None, None, 3)}
+    slides, log = (spark.read.parquet(str(tmp_path / name)) for name in ("tracked_slides", "action_log"))
+    assert picked(slides, "slide_id", "status", "to_print") == {"s1": ("Canceled", False), "s2": (None, True), "s3": (None, None)}
+    assert picked(log, "action_id", "action", "block_id", "action_at") == {
+        1: ("Embedded", "b2", NOON), 10: ("Embedded", "b1", NOON), 11: ("Embedded", "b1", later), 12: ("Embedded", "unknown", NOON)}
