@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labflow.schemas import SCAN_LOG
+from labflow.session import materialize
 from labflow.sinks import OutputFolder
 from labflow.sources.records import read_json_lines
 from labflow.streaming.runner import BatchVersions, run_until_caught_up
@@ -25,7 +26,12 @@ def scan_file_stream(spark: SparkSession, source: str, out_dir: str | None = Non
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        lines = versions.unseen(df.withColumn("digest", F.sha2("value", 256)), batch_id, "lines_seen", "digest")
+        lines = df.distinct().withColumn("digest", F.sha2("value", 256))
+        if versions.last_committed(before=batch_id) is not None:
+            earlier = spark.read.parquet(f"{out.path}/lines_seen").filter(F.col("batch_id") < batch_id)
+            lines = lines.join(earlier.select("digest"), "digest", "left_anti")
+        lines = materialize(lines)
+        versions.write("lines_seen", batch_id, lines.select("digest"))
         rows = read_json_lines(lines, SCAN_LOG)
         versions.write("scans", batch_id, rows.filter(F.col("broken_line").isNull()).drop("broken_line"))
         versions.write("broken_lines", batch_id, rows.filter(F.col("broken_line").isNotNull()).select("broken_line"))

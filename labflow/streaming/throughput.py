@@ -36,7 +36,9 @@ def cut_throughput_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     counts = f"{versions.root}/print_counts"
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        prints = versions.unseen(df.filter(F.col("kind") == "print"), batch_id)
+        # All events are told apart, not only prints: numbers without gaps take little room.
+        new = versions.unseen(df.select("seq", "kind", "username", "event_at"), batch_id)
+        prints = new.filter(F.col("kind") == "print")
         added = versions.write("print_counts", batch_id, prints.groupBy(
             F.col("username").alias("tech"), nearest_quarter_hour(F.col("event_at")).alias("slot"),
         ).agg(F.count(F.lit(1)).alias("print_count"), F.max("event_at").alias("latest")))

@@ -122,3 +122,15 @@ def test_location_board_stream_ends_in_board_of_final_trays(spark, data_root, tm
     board = dist.location_board(state.slides_with_adds(), state.final(), t.courier_locations,
                                 RunHours.from_codes(t.lab_codes), "2026-02-16 19:00:00", "inline")
     same_rows(got, board.select("location", "block_count"))
+
+
+def test_numbers_seen_are_stored_as_ranges(spark, tmp_path):
+    versions = BatchVersions(spark, str(tmp_path))
+    batches = [[*range(65000, 66000), 65000, -3], [*range(65900, 66100), -3, -2], [64999, 66100, 65500]]
+    found = []
+    for i, numbers in enumerate(batches):
+        rows = spark.createDataFrame([(n,) for n in numbers], "seq long")
+        found.append(sorted(r.seq for r in versions.unseen(rows, i).collect()))
+        versions.commit(i)
+    assert found == [[-3, *range(65000, 66000)], [-2, *range(66000, 66100)], [64999, 66100]]
+    assert [versions.read("seen", i).count() for i in range(3)] == [3, 2, 2]
