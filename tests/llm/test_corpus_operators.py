@@ -143,6 +143,22 @@ def test_benchmark_overlaps(spark, texts):
     assert decontamination.benchmark_overlaps(table(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_large_benchmarks_read_documents_once(spark, texts, monkeypatch, capsys):
+    """Invented items, one of them three times, with more seeds than are sent whole."""
+    rng = random.Random(8)
+    items = [" ".join("".join(rng.choices("klmnop", k=4)) for _ in range(20)) for _ in range(30)]
+    docs = table(spark, texts | {100 + i: f"before {item} after" for i, item in enumerate(items)})
+    benchmark = spark.createDataFrame([*enumerate(items), (90, items[0]), (91, items[0].upper())], "item_id long, text string")
+    want = {(100 + i, i, 12) for i in range(30)} | {(100, 90, 12), (100, 91, 12)}
+    assert {tuple(r) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()} == want
+    monkeypatch.setattr(decontamination, "SEEDS_SENT", 100)
+    found = decontamination.benchmark_overlaps(docs, benchmark)
+    assert {tuple(r) for r in found.collect()} == want and len(found.collect()) == len(want)
+    found.explain()
+    assert "Union" not in capsys.readouterr().out
+    assert {r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect()} == set(texts)
+
+
 def test_items_of_eight_words_match_with_any_word_replaced(spark):
     words = "seven wizards box their gloves before every dawn".split()
     docs = spark.createDataFrame([(i, " ".join([*words[:i], "other", *words[i + 1 :]])) for i in range(8)], "doc_id long, text string")
