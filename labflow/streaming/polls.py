@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,24 +13,67 @@ from labflow.functions.timefmt import to_datetime, ts_lit
 from labflow.operators.orders import CHANGED_COLS
 from labflow.plans.sync import CURSOR
 from labflow.schemas import LIS_ORDERS
+from labflow.session import materialize
 from labflow.sinks import OutputFolder
 from labflow.streaming.runner import BatchVersions, read_if_exists, run_until_caught_up, table_stream
 
 POLLS_AHEAD = 100
 
 
-def poll_ends(counts: list[tuple[dt.datetime, int]], limit: int, whole: bool) -> list[dt.datetime]:
-    """The last status date of each poll of at least ``limit`` rows, from the row count of each date in order.
+def next_ends(counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows up to and with each date, and the place of the date that ends the poll after it (the length if none does)."""
+    upto = np.cumsum(counts)
+    return upto, np.searchsorted(upto, upto + limit)
 
-    Dates are never split. Rows left over make a last, smaller poll if ``counts`` is the ``whole`` rest.
+
+def poll_chains(counts: np.ndarray, limit: int) -> pd.DataFrame:
+    """What a span of dates does to the polls, for every date that can end the first poll in it.
+
+    ``upto`` is the span's rows up to that date, ``polls`` the number of polls that then end in the span and
+    ``left`` the rows after the last of them. The last row stands for a span in which no poll ends.
+    """
+    upto, after = next_ends(counts, limit)
+    polls, left = [0] * (len(counts) + 1), [0] * (len(counts) + 1)
+    for i in range(len(counts) - 1, -1, -1):
+        ends = after[i] < len(counts)
+        polls[i], left[i] = polls[after[i]] + 1, left[after[i]] if ends else int(upto[-1] - upto[i])
+    first = np.unique(np.searchsorted(upto, np.arange(1, limit + 1)))
+    first = first[first < len(counts)]
+    return pd.DataFrame({"upto": [*upto[first], upto[-1]], "polls": [*(polls[i] for i in first), 0],
+                         "left": [*(left[i] for i in first), upto[-1]]})
+
+
+def poll_ends(rows: DataFrame, limit: int) -> list[dt.datetime]:
+    """The last status date of each poll: the oldest ``limit`` rows after the poll before, and those of the same date.
+
+    Dates are counted and put in order in spans. Each span reports how polls run through it from any start, at most
+    ``limit`` rows for about :data:`POLLS_AHEAD` times as many dates; only these and the ends are collected.
     """
-    ends, rows = [], 0
-    for date, count in counts:
-        rows += count
-        if rows >= limit:
-            ends.append(date)
-            rows = 0
-    return ends + [counts[-1][0]] if rows and whole else ends
+    counts = materialize(rows.groupBy("status_date").count())
+    spans = counts.count() // (POLLS_AHEAD * limit) + 1
+    dates = materialize(counts.repartitionByRange(spans, "status_date").withColumn("span", F.spark_partition_id()))
+
+    def chains(key: tuple, span: pd.DataFrame) -> pd.DataFrame:
+        return poll_chains(span.sort_values("status_date")["count"].to_numpy(), limit).assign(span=key[0])
+
+    found = dates.groupBy("span").applyInPandas(chains, "span int, upto long, polls long, left long").toPandas()
+    starts, waiting = {}, 0
+    for span, chain in found.sort_values(["span", "upto", "polls"], ascending=[True, True, False]).groupby("span"):
+        starts[span] = waiting
+        at = int(np.searchsorted(chain["upto"], limit - waiting))
+        waiting = int(chain["left"].iloc[at]) if at < len(chain) else waiting + int(chain["upto"].iloc[-1])
+
+    def ends(key: tuple, span: pd.DataFrame) -> pd.DataFrame:
+        span = span.sort_values("status_date")
+        upto, after = next_ends(span["count"].to_numpy(), limit)
+        at, places = int(np.searchsorted(upto, limit - starts[key[0]])), []
+        while at < len(span):
+            places.append(at)
+            at = after[at]
+        return span.iloc[places][["status_date"]]
+
+    found = [r[0] for r in dates.groupBy("span").applyInPandas(ends, "status_date timestamp_ntz").collect()]
+    return sorted(found) + ([dates.agg(F.max("status_date")).first()[0]] if waiting else [])
 
 
 def order_poll_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
@@ -41,8 +86,7 @@ def order_poll_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     holds what was delivered; its greatest date is the cursor from which a later run with the
     same ``out_dir`` goes on. Rows that land only after the cursor has passed their date are not delivered.
 
-    The ends of up to :data:`POLLS_AHEAD` polls are found together, from at most that many times
-    ``limit`` dates, so a long backlog takes few jobs.
+    The ends of all polls are found together, so a long backlog takes few jobs.
     """
     if limit < 1:
         raise ValueError("A poll takes at least one row.")
@@ -63,18 +107,17 @@ def order_poll_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     done, after = delivered.last_committed() or 0, to_datetime(cursor)
     if done:
         after = delivered.read("polls", done).agg(F.max("status_date")).collect()[0][0]
-    while max_polls is None or done < max_polls:
-        rest = orders.filter(F.col("status_date") > ts_lit(after)).distinct()
-        ahead = POLLS_AHEAD * limit
-        counts = rest.groupBy("status_date").count().orderBy("status_date").limit(ahead).collect()
-        ends = poll_ends([tuple(c) for c in counts], limit, whole=len(counts) < ahead)
-        ends = ends if max_polls is None else ends[:max_polls - done]
-        if not ends:
-            break
-        earlier = F.filter(F.array(*[ts_lit(end) for end in ends]), lambda end: end < F.col("status_date"))
-        polled = rest.filter(F.col("status_date") <= ts_lit(ends[-1])).select(
-            (F.size(earlier) + done + 1).alias("poll"), *CHANGED_COLS)
-        done, after = done + len(ends), ends[-1]
+    rest = orders.filter(F.col("status_date") > ts_lit(after)).distinct()
+    ends = poll_ends(rest, limit)[:None if max_polls is None else max(max_polls - done, 0)]
+    if ends:
+        in_order, first = np.array(ends, dtype="datetime64[us]"), done + 1
+
+        @F.pandas_udf("int")
+        def poll(date: pd.Series) -> pd.Series:
+            return pd.Series(np.searchsorted(in_order, date.to_numpy().astype("datetime64[us]")) + first)
+
+        polled = rest.filter(F.col("status_date") <= ts_lit(ends[-1])).select(poll("status_date").alias("poll"), *CHANGED_COLS)
+        done += len(ends)
         delivered.write("polls", done, polled)
         delivered.commit(done)
     if not done:

@@ -1,7 +1,10 @@
 """Polls of the order feed against a plain loop over the same rows, with stops in between."""
 
+import datetime as dt
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from labflow.operators.orders import CHANGED_COLS
@@ -37,3 +40,21 @@ def test_polls_deliver_every_row_once_across_stops(spark, data_root, tmp_path, m
     assert run(max_polls=2) == Counter({r: n for r, n in want.items() if r[0] <= 2})
     assert run() == want
     assert run() == want
+
+
+def test_poll_ends_collect_few_dates(spark, monkeypatch):
+    """Invented dates, some with more rows than a poll; the driver gets less than their list."""
+    monkeypatch.setattr(polls, "POLLS_AHEAD", 20)
+    start, rng = to_datetime(CURSOR), random.Random(4)
+    counts = [rng.choice([1, 1, 2, 3, 25]) for _ in range(3000)]
+    dates = [start + dt.timedelta(seconds=i + 1) for i, n in enumerate(counts) for _ in range(n)]
+    want, rows = [], 0
+    for i, n in enumerate(counts):
+        rows += n
+        if rows >= 10 or i == len(counts) - 1:
+            want.append(start + dt.timedelta(seconds=i + 1))
+            rows = 0
+    feed = spark.createDataFrame([(d,) for d in dates], "status_date timestamp_ntz").repartition(5)
+    assert polls.poll_ends(feed, 10) == want
+    assert polls.poll_ends(feed.limit(0), 10) == []
+    assert len(polls.poll_chains(np.array(counts), 10)) <= 11
