@@ -183,3 +183,34 @@ def test_embedding_logs_scans_and_cancels_slides_of_other_instances(spark, table
     assert picked(slides, "slide_id", "status", "to_print") == {"s1": ("Canceled", False), "s2": (None, True), "s3": (None, None)}
     assert picked(log, "action_id", "action", "block_id", "action_at") == {
         1: ("Embedded", "b2", NOON), 10: ("Embedded", "b1", NOON), 11: ("Embedded", "b1", later), 12: ("Embedded", "unknown", NOON)}
+
+
+def test_passes_over_slides_join_them_once(spark, table, capsys):
+    """Invented slides: old and new ones, met by one pass, by several or by none, give what upserts in turn give."""
+    slides = table("tracked_slides", *({"slide_id": i, "block_id": "old", "stain_id": "HE", "times_updated": n, "audit": "made"}
+                                       for i, n in (("a", 3), ("b", None), ("c", 1))))
+    new = lambda block, *ids: spark.createDataFrame([(i, block, f"L{i}") for i in ids], "slide_id string, block_id string, order_link string")
+    passes = [(new("one", "a", "d", None), "build"), (new("two", "a", "d", "e"), "recovery"), (new("three", "b", "e", "f", None), "back-fill")]
+    printed = lambda df: df.withColumn("status", F.when(F.col("_exists") if "_exists" in df.columns else F.lit(True), F.lit("Seen")))
+    want = slides
+    for i, (rows, origin) in enumerate(passes):
+        want = matching.upsert_slides(want, rows, origin, NOON)
+        want = printed(want) if i == 0 else want
+    found = matching.sync_slides(slides, passes, NOON, printed)
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    assert picked(found, "slide_id", "block_id", "times_updated", "status") == {
+        "a": ("two", 5, "Seen"), "b": ("three", 1, "Seen"), "c": ("old", 1, "Seen"), "d": ("two", 1, "Seen"), "e": ("three", 1, None),
+        "f": ("three", 0, None), None: ("three", 1, "Seen")}
+    capsys.readouterr()
+    matching.sync_slides(slides, passes, NOON, printed).explain()
+    assert capsys.readouterr().out.count("FullOuter") == 1
+
+
+def test_order_feed_is_shuffled_once(table, capsys):
+    """Invented polls, one of them landed twice."""
+    poll = {"specimen_id": "s", "part_inst": 1, "stain_inst": 1, "status_date": NOON, "polled_at": NOON}
+    state = orders.order_state(table("lis_orders", poll, poll, poll | {"slide_count": 2}), "2026-01-01 00:00:00")
+    assert picked(state, "specimen_id", "times_updated") == {"s": (2,)}
+    capsys.readouterr()
+    orders.order_state(table("lis_orders", poll), "2026-01-01 00:00:00").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
