@@ -57,6 +57,12 @@ def byte_grams(part: Slice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(group: pa.Table) -> pa.Table:
+    counts = _group_counts(group)
+    give_back_memory()
+    return counts
+
+
+def _group_counts(group: pa.Table) -> pa.Table:
     """The distinct words and grams of a group of documents, with their number in training documents."""
     learn = group.column("learn").to_numpy()
     found = {False: [], True: []}
@@ -213,7 +219,7 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     scored = stored(gram_scores(stored(grams.groupBy("key").agg(F.sum("own").alias("n")), "byte-grams")), "gram-scores")
     needed = elsewhere.union(grams.join(scored, "key").select("part", "gram", "key", F.col("score").alias("value")))
 
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+    def group_scores(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, learned = left.column("doc_id").to_numpy(), left.column("learn").to_numpy()
         is_gram, keys, values = (right.column(c).to_numpy() for c in ("gram", "key", "value"))
         counts = pd.Series(values[~is_gram], keys[~is_gram])
@@ -243,6 +249,11 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
             "doc_id": ids, "n_tokens": np.bincount(doc, minlength=len(ids)) + 1, "n_known": n_known.astype(np.int64),
             "train_tokens": np.full(len(ids), tokens), "base_score": np.bincount(doc, frequency, minlength=len(ids)) + end, "score": np.concatenate(scores)})
 
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        scores = group_scores(left, right)
+        give_back_memory()
+        return scores
+
     kinds = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return texts.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(run, kinds)
 
