@@ -26,7 +26,7 @@ from labflow.llm.wordhash import Slice, give_back_memory, slices
 DEPTH = 5
 GROUP_BYTES = 16 << 20
 GROUP_GRAMS = 1 << 18
-GRAM_BYTES = 1 << 20
+GRAM_BYTES = 1 << 19
 TREE_SHARE = 0.8
 LN10 = np.log(10)
 
@@ -62,21 +62,48 @@ def _counts(group: pa.Table) -> pa.Table:
     return counts
 
 
+def _merged(rows: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with the sum of its counts."""
+    keys, counts = (np.concatenate(x) for x in zip(*rows))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each of ``keys`` stands in ``known``, which is in order. Many keys are found sooner in order too."""
+    order, at = np.argsort(keys), np.empty(len(keys), dtype=np.int64)
+    at[order] = np.searchsorted(known, keys[order])
+    return at
+
+
+def _add_counts(rows: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add the weights of ``keys`` to ``rows``, which never hold much more than twice the distinct keys.
+
+    Returns the distinct values of ``keys``, and which of them each is.
+    """
+    which, distinct = pd.factorize(keys)
+    distinct = distinct.view(np.int64)
+    rows.append((distinct, np.bincount(which, weights, minlength=len(distinct)).astype(np.int64)))
+    if sum(len(k) for k, _ in rows[1:]) >= len(rows[0][0]):
+        rows[:] = [_merged(rows)]
+    return distinct, which.astype(np.int32)
+
+
 def _group_counts(group: pa.Table) -> pa.Table:
     """The distinct words and grams of a group of documents, with their number in training documents."""
     learn = group.column("learn").to_numpy()
-    found = {False: [], True: []}
+    words, grams = [], []
     for part in slices(group.column("text"), lower=True, slice_bytes=GRAM_BYTES):
         learned, doc = learn[part.rows], part.documents()
-        token, grams = byte_grams(part)
-        owner = np.append(doc, np.arange(len(part.first) - 1))[token]
-        for is_gram, keys, docs in ((False, part.hashes(), doc), (True, grams, owner)):
-            which, distinct = pd.factorize(keys)
-            found[is_gram].append(pd.DataFrame({"key": distinct.view(np.int64), "own": np.bincount(which, learned[docs], minlength=len(distinct))}))
-    tables = [pd.concat(rows).groupby("key", sort=False, as_index=False).sum().assign(gram=is_gram) for is_gram, rows in found.items()]
-    rows = pd.concat(tables)
-    return pa.table({"part": np.full(len(rows), group.column("part")[0].as_py(), dtype=np.int32), "gram": rows["gram"].to_numpy(),
-                     "key": rows["key"].to_numpy(), "own": rows["own"].to_numpy().astype(np.int64)})
+        _add_counts(words, part.hashes(), learned[doc])
+        token, found = byte_grams(part)
+        _add_counts(grams, found, learned[np.append(doc, np.arange(len(part.first) - 1))[token]])
+    (words, own_words), (grams, own_grams) = _merged(words), _merged(grams)
+    return pa.table({"part": np.full(len(words) + len(grams), group.column("part")[0].as_py(), dtype=np.int32),
+                     "gram": np.repeat([False, True], [len(words), len(grams)]),
+                     "key": np.append(words, grams), "own": np.append(own_words, own_grams)})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -220,34 +247,34 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     needed = elsewhere.union(grams.join(scored, "key").select("part", "gram", "key", F.col("score").alias("value")))
 
     def group_scores(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids, learned = left.column("doc_id").to_numpy(), left.column("learn").to_numpy()
+        learned = left.column("learn").to_numpy()
         is_gram, keys, values = (right.column(c).to_numpy() for c in ("gram", "key", "value"))
-        counts = pd.Series(values[~is_gram], keys[~is_gram])
         order = np.argsort(keys[is_gram])
         known_grams, gram_values = keys[is_gram][order], values[is_gram][order]
-        parts = list(slices(left.column("text"), lower=True, slice_bytes=GRAM_BYTES))
-        doc = np.concatenate([p.documents() + p.rows.start for p in parts])
-        which, distinct_words = pd.factorize(np.concatenate([p.hashes() for p in parts]).view(np.int64))
-        own = np.bincount(which, learned[doc], minlength=len(distinct_words))
-        total = counts.reindex(distinct_words).to_numpy(dtype=float, na_value=np.nan)
-        total = np.where(np.isnan(total), own, total)[which]
+        rows = []
+        own = [_add_counts(rows, p.hashes(), learned[p.rows][p.documents()])
+               for p in slices(left.column("text"), lower=True, slice_bytes=GRAM_BYTES)]
+        known_words, totals = _merged(rows)
+        totals[_places(known_words, keys[~is_gram])] = values[~is_gram]
         scale = np.log10(tokens + distinct + 1)
-        frequency, end = np.log10(total + 1) - scale, np.log10(ends + 1) - scale
-        n_known = np.bincount(doc, total > 0, minlength=len(ids)) + (ends > 0)
-        scores, at = [], 0
-        for p in parts:
+        end = np.log10(ends + 1) - scale
+        found = []
+        for p, (distinct_words, which) in zip(slices(left.column("text"), lower=True, slice_bytes=GRAM_BYTES), own):
+            doc, words, docs = p.documents(), len(p.starts), len(p.first) - 1
+            total = totals[_places(known_words, distinct_words)][which]
+            frequency = np.log10(total + 1) - scale
             owner, grams = byte_grams(p)
             code, grams = pd.factorize(grams)
-            words, docs = len(p.starts), len(p.first) - 1
-            tree = np.bincount(owner, gram_values[np.searchsorted(known_grams, grams.view(np.int64))][code], minlength=words + docs)
+            tree = np.bincount(owner, gram_values[_places(known_grams, grams.view(np.int64))][code], minlength=words + docs)
             # Frequency says nothing of words that training texts lack: the tree alone spells them.
-            known = np.append(np.where(total[at : at + words] > 0, frequency[at : at + words], -np.inf), np.full(docs, end))
+            known = np.append(np.where(total > 0, frequency, -np.inf), np.full(docs, end))
             mixed = np.logaddexp(tree * LN10 + np.log(TREE_SHARE), known * LN10 + np.log(1 - TREE_SHARE)) / LN10
-            scores.append(np.bincount(np.append(p.documents(), np.arange(docs)), mixed, minlength=docs))
-            at += words
+            found.append((np.bincount(doc, minlength=docs) + 1, np.bincount(doc, total > 0, minlength=docs) + (ends > 0),
+                          np.bincount(doc, frequency, minlength=docs) + end, np.bincount(np.append(doc, np.arange(docs)), mixed, minlength=docs)))
+        n_tokens, n_known, base, scores = (np.concatenate(x) for x in zip(*found))
         return pa.table({
-            "doc_id": ids, "n_tokens": np.bincount(doc, minlength=len(ids)) + 1, "n_known": n_known.astype(np.int64),
-            "train_tokens": np.full(len(ids), tokens), "base_score": np.bincount(doc, frequency, minlength=len(ids)) + end, "score": np.concatenate(scores)})
+            "doc_id": left.column("doc_id"), "n_tokens": n_tokens, "n_known": n_known.astype(np.int64),
+            "train_tokens": np.full(len(left), tokens), "base_score": base, "score": scores})
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         scores = group_scores(left, right)

@@ -1,8 +1,11 @@
 """What tasks hold in memory while they learn from many texts."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
-from labflow.llm import language
+from labflow.llm import context_tree, language
 
 
 def _made_up_words(n: int) -> list[str]:
@@ -10,6 +13,21 @@ def _made_up_words(n: int) -> list[str]:
     return [row.tobytes().decode() for row in letters]
 
 
+def test_counts_of_repeated_texts_take_no_more_memory():
+    text = " ".join(_made_up_words(60_000))
+
+    def peak(copies: int) -> int:
+        group = pa.table({"text": [text] * copies, "learn": [True] * copies, "part": pa.array([0] * copies, pa.int32())})
+        tracemalloc.start()
+        counts = context_tree._group_counts(group)
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert set(counts.filter(pa.compute.invert(counts["gram"]))["own"].to_pylist()) >= {copies}
+        return used
+
+    assert peak(24) < 1.5 * peak(4)
+
+
 def test_automaton_is_small_and_finds_longest_phrases():
     text = " " + " ".join(_made_up_words(4_000)) + " "
     automaton = language.build_automaton(text.encode())
