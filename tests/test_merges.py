@@ -214,3 +214,43 @@ def test_order_feed_is_shuffled_once(table, capsys):
     capsys.readouterr()
     orders.order_state(table("lis_orders", poll), "2026-01-01 00:00:00").explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_statuses_reach_slides_without_a_shuffle_of_their_own(spark, table, capsys):
+    """Invented slides: one kept, one whose block instance a sync changes, one new, and one of another instance."""
+    keys = {"specimen_id": "c", "part_inst": 1}
+    slides = table("tracked_slides", *(keys | {"slide_id": s, "stain_inst": i, "block_inst": b, "times_printed": 1, "audit": "made"}
+                                       for s, i, b in (("kept", 1, 5), ("moved", 2, 4), ("other", 3, 4))))
+    new = table("tracked_slides", *(keys | {"slide_id": s, "stain_inst": i, "block_inst": 5} for s, i in (("moved", 2), ("new", 4)))).select(
+        *matching.EXPANDED_COLS)
+    codes, staff = table("lab_codes", dict(code_set="stain_status", code="r", name="Reprint", flag=True, num_value=1)), table("lab_staff", dict(person_id="p"))
+    known = spark.createDataFrame([("c", 1, 5, i, None, None, NOON, "r", "p") for i in (1, 2, 3, 4)], ORDERS)
+    want = matching.cascade_order_status(matching.upsert_slides(slides, new, "build", NOON), known, codes, staff, NOON)
+    found = matching.sync_slides(slides, [(new, "build")], NOON, lambda s: matching.cascade_listed_status(s, NOON),
+                                 matching.slide_statuses(slides, new, matching.order_statuses(known, codes, staff)))
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    assert picked(found, "slide_id", "status", "times_printed") == {
+        "kept": ("Reprint", 2), "moved": ("Reprint", 2), "other": (None, 1), "new": ("Reprint", 1)}
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "FullOuter" in plan and "LeftOuter" not in plan
+
+
+def test_orders_meet_all_their_links_in_one_join(spark, table, capsys):
+    """Invented orders that find a link by block instance, by designator, by their own slides, or not at all."""
+    blocks = table("tracked_blocks", dict(block_id="b1", specimen_id="c", part_inst=1, block_inst=5, block_label="A"),
+                   dict(block_id="b2", specimen_id="d", part_inst=1, block_inst=6, block_label="B"))
+    slides = table("tracked_slides", *(dict(slide_id=link, order_link=link, block_id=b, specimen_id="c", part_inst=1, stain_inst=i)
+                                       for link, b, i in (("k2", "b1", 1), ("k1", "b1", 1), ("k3", "b1", 2), ("a0", "gone", 2), ("k4", "gone", 3), ("k5", "b2", 4))))
+    known = spark.createDataFrame([
+        ("c", 1, 5, 1, None, None, NOON, "instance", None), ("c", 1, 9, 2, None, None, NOON, "label", None),
+        ("c", 1, 9, 3, None, None, NOON, "own", None), ("d", 1, 6, 4, None, None, NOON, "block's case", None),
+        ("d", 1, 7, 4, None, None, NOON, "none", None), ("c", 1, 5, 5, None, "set", NOON, "kept", None)], ORDERS)
+    labelled = spark.createDataFrame([("c", 1, 9, 2, "A")], "specimen_id string, part_inst int, block_inst int, stain_inst int, block_label string")
+    found = matching.link_orders(known, slides, blocks, labelled, "2026-01-01 00:00:00")
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Join ") == 3
+    assert picked(found, "status_id", "order_link", "block_label") == {
+        "instance": ("k1", None), "label": ("k3", "A"), "own": ("k4", None), "block's case": ("k5", None), "none": (None, None), "kept": ("set", None)}
