@@ -77,6 +77,17 @@ def test_many_runs_carry_untouched_cases_along(spark, tmp_path):
     assert {tuple(r) for r in tables.current("t", CARRY + 1).collect()} == {("a", CARRY + 1), ("b", CARRY), ("c", -1)}
 
 
+def test_a_run_reads_only_the_runs_that_hold_its_cases(spark, tmp_path):
+    tables = resumed.CaseTables(spark, str(tmp_path))
+    row = lambda case, value: spark.createDataFrame([(case, value)], "case_id string, value int")
+    tables.start({"t": row("a", -1).union(row("b", -1))})
+    for run, case in enumerate("aba"):
+        before = tables.before(run, "t", tables.begin(run, row(case, 0)))
+        read = {path.split("/t/batch_id=")[1].split("/")[0] for path in before.inputFiles() if "/t/batch_id=" in path}
+        assert read == {"0" if run == 2 else "-1"}
+        tables.write(run, "t", row(case, run))
+
+
 def test_polls_of_one_pass_are_written_by_several_tasks(spark, sf001, tmp_path, monkeypatch):
     def stop(*args, **options):
         raise InterruptedError
