@@ -35,6 +35,11 @@ def test_catch_up_equals_the_jobs_one_by_one(spark, data_root, tmp_path, folder)
     assert {row[0] for row in before} <= {row[0] for row in want}
 
 
+def test_engravings_store_each_table_once(spark, data_root, tmp_path):
+    sync.engraving_ingest(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert sorted(os.listdir(tmp_path)) == ["engravings_quarantined", "tracked_blocks", "tracked_slides"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_audit_counts_each_orders_slides(spark, data_root, tmp_path, folder):
     rows = spark_rows(sync.order_slide_audit(spark, f"{data_root}/{folder}", str(tmp_path)))[1]
