close_distributions: cut the scan log in ranges once and replay it there

Symptom: close_distributions shuffled far more than it read, because every step of the scan replay dealt out the whole log anew.
Evidence: scan numbers lie far apart, so chunks of a fixed span held one scan each (665,644 chunks for 665,657 scans); on 0.04 GB of input 371 MB of shuffle were written and 515 MB read.
Fix: ranges are now sized by how dense the scan numbers are; copies, logins and tray sessions are all worked out within them after one shuffle, and carried-in values join their range as rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1047 -> 769 s, shuffle 4.12 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.12 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 503 -> 342 MB; at 6 GB of input CPU 4107 -> 2453 s, shuffle 25.34 -> 11.65 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 6.65 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 1101 -> 775 s, shuffle 4.12 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.12 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 503 -> 342 MB.

@@ -9,10 +9,14 @@ than ``span`` rows, however hot the key is and however large the table:
 1. each chunk is reduced to its last set value (a grouped ``max_by``),
 2. a small window over those per-chunk summaries gives each chunk the value carried
    in from the chunks before it, and
-3. a window inside each (key, chunk) finds the latest value within the chunk, falling
-   back to the carried-in value.
+3. a window inside each (key, chunk) finds the latest value, the carried-in one being its
+   first row.
 
 Only step 2 is keyed by the bare key, and it sees one row per chunk.
+
+Where order numbers lie far apart, a fixed span gives nearly every row a chunk of its own, and step 2
+gets as many rows as the table has. :func:`in_ranges` cuts such a table by how dense its numbers are,
+and shuffles it once for all carries that follow.
 """
 
 from __future__ import annotations
@@ -21,6 +25,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_SPAN = 1 << 20
+RANGE = "_range"
+RANGE_ROWS = 1 << 12
+
+
+def in_ranges(df: DataFrame, order: str, rows: int = RANGE_ROWS) -> DataFrame:
+    """Add :data:`RANGE`, the range of ``order`` that a row lies in, and bring each range's rows together.
+
+    A range holds about ``rows`` rows of all keys, going by the middle half of the table, so that
+    a few stray numbers don't stretch it. :func:`carry_last` keeps to these ranges.
+    """
+    count, middle = df.agg(F.count(order), F.percentile_approx(order, [0.25, 0.75], 1000)).first()
+    span = max(1, (middle[1] - middle[0]) * 2 * rows // count) if count else 1
+    return df.withColumn(RANGE, _floor_div(order, span)).repartition(RANGE)
+
+
+def _floor_div(number: str, span: int) -> Column:
+    return F.expr(f"({number} - pmod({number}, {span}L)) DIV {span}L")
 
 
 def carry_last(df: DataFrame, keys: list[str], order: Column, value: Column, is_set: Column, out: str,
@@ -28,7 +49,8 @@ def carry_last(df: DataFrame, keys: list[str], order: Column, value: Column, is_
     """Add ``out``: the ``value`` of the latest row (by ``order``) of the same ``keys``
     where ``is_set`` holds, at or before the current row (strictly before when
     ``inclusive`` is false). NULL when there is none. ``order`` must be a whole number,
-    unique within a key; key columns must not be NULL.
+    unique within a key; key columns must not be NULL. Rows from :func:`in_ranges` stay where they
+    are, and ``order`` must then rise with the column that they were cut by.
 
     A set row may carry a NULL value (a logout clearing a user); ``out`` is then NULL
     although a value was set, which is what callers want.
@@ -36,18 +58,25 @@ def carry_last(df: DataFrame, keys: list[str], order: Column, value: Column, is_
     chunked = (
         df.withColumn("_o", order)
         .withColumn("_v", F.when(is_set, F.struct(value.alias("v"))))
-        .withColumn("_chunk", F.expr(f"(_o - pmod(_o, {span}L)) DIV {span}L"))
+        .withColumn("_own", F.lit(True))
     )
-    summary = chunked.groupBy(*keys, "_chunk").agg(
+    chunk = RANGE if RANGE in df.columns else "_chunk"
+    if chunk not in df.columns:
+        chunked = chunked.withColumn(chunk, _floor_div("_o", span))
+    summary = chunked.groupBy(*keys, chunk).agg(
         F.max_by(F.col("_v"), F.when(F.col("_v").isNotNull(), F.col("_o"))).alias("_last")
     )
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, chunk, F.last("_last", ignorenulls=True).over(before).alias("_v"))
+    carried = carried.filter(F.col("_v").isNotNull())
+    if chunk == RANGE:
+        carried = carried.repartition(RANGE)
     upto = 0 if inclusive else -1
-    inside = Window.partitionBy(*keys, "_chunk").orderBy("_o").rowsBetween(Window.unboundedPreceding, upto)
+    carried_first = [F.asc_nulls_first("_own"), F.col("_o")]
+    inside = Window.partitionBy(*keys, chunk).orderBy(*carried_first).rowsBetween(Window.unboundedPreceding, upto)
     return (
-        chunked.withColumn("_in", F.last("_v", ignorenulls=True).over(inside))
-        .join(carried, [*keys, "_chunk"], "left")
-        .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")).getField("v"))
-        .drop("_o", "_v", "_chunk", "_in", "_carry")
+        chunked.unionByName(carried, allowMissingColumns=True)
+        .withColumn(out, F.last("_v", ignorenulls=True).over(inside).getField("v"))
+        .filter("_own")
+        .drop("_o", "_v", "_own", "_chunk")
     )

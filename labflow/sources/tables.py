@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labflow.functions.ordered import RANGE
 from labflow.schemas import TABLES
 
 
@@ -56,5 +57,5 @@ class LabTables:
 
 
 def distinct_events(df: DataFrame) -> DataFrame:
-    """Drop repeated feed rows; rows that share ``seq`` are copies of one event."""
-    return df.dropDuplicates(["seq"])
+    """Drop repeated feed rows; rows that share ``seq`` are copies of one event, and lie in the same range."""
+    return df.dropDuplicates(["seq", *({RANGE} & {*df.columns})])
