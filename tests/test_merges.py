@@ -1,11 +1,12 @@
 """Merges into the slide, block and order tables, with invented rows and their expected outcome written out."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from labflow.operators import bench, engraving, matching, orders, scans
+from labflow.operators import bench, engraving, matching, orders, scans, tray_events
 from labflow.plans import benchwork
 from labflow.schemas import TABLES
 from labflow.sources.tables import LabTables
@@ -254,3 +255,24 @@ def test_orders_meet_all_their_links_in_one_join(spark, table, capsys):
     assert capsys.readouterr().out.count("Join ") == 3
     assert picked(found, "status_id", "order_link", "block_label") == {
         "instance": ("k1", None), "label": ("k3", "A"), "own": ("k4", None), "block's case": ("k5", None), "none": (None, None), "kept": ("set", None)}
+
+
+def test_only_events_without_a_filling_of_their_own_look_up_the_tray(spark, capsys):
+    """Invented sessions: two stations fill one tray at once, a third edits it, a fourth moves trays that it did not fill."""
+    event = lambda seq, kind, station, mode, tray="t1": (seq, kind, station, "u", tray, mode, f"s{seq}", None, NOON, (station, 0))
+    events = spark.createDataFrame([
+        event(10, "open", "a", "new"), event(10, "add", "a", "new"), event(20, "open", "b", "new"), event(20, "add", "b", "new"),
+        event(30, "add", "a", "new"), event(35, "add", "c", "edit"), event(40, "close", "a", "new"), event(5, "add", "c", "edit"),
+        event(50, "move", "d", "new"), event(60, "move", "d", None, "t2"), event(70, "move", "d", "new", "t3")],
+        "seq long, event string, station string, username string, tray string, tray_mode string, slide_id string, "
+        "location_id string, event_at timestamp_ntz, session struct<station: string, start: long>")
+    fillings = spark.createDataFrame([(i, t, None, None, NOON) + (None,) * 5 for i, t in ((1, "t1"), (2, "t1"), (3, "t2"))],
+                                     "distribution_id long, tray string, status string, location_id string, ready_at timestamp_ntz, "
+                                     "opened_by string, open_station string, located_by string, location_station string, audit string")
+    opened = tray_events.open_distributions(fillings, events)
+    found = tray_events.resolve_fillings(events, opened)
+    assert picked(found, "seq", "filling_id") == {
+        5: (2,), 10: (4,), 20: (14,), 30: (4,), 35: (14,), 40: (4,), 50: (14,), 60: (3,), 70: (None,)}
+    capsys.readouterr()
+    found.explain()
+    assert re.search("Filter .*tray_mode", capsys.readouterr().out)
